@@ -44,7 +44,7 @@ _FIELDS = ",\n      ".join(
 PARSED_REPORTS_SQL = f"""
 SELECT *,
   CASE WHEN regexp_full_match(reported_at, '{ISO_DATETIME_RE}') THEN
-    try_strptime(
+    make_timestamp(epoch_us(try_strptime(
       regexp_extract(reported_at, '{ISO_DATETIME_RE}', 1) || ' ' ||
       coalesce(nullif(regexp_extract(reported_at, '{ISO_DATETIME_RE}', 2), ''), '00') || ':' ||
       coalesce(nullif(regexp_extract(reported_at, '{ISO_DATETIME_RE}', 3), ''), '00') || ':' ||
@@ -53,10 +53,11 @@ SELECT *,
       CASE regexp_extract(reported_at, '{ISO_DATETIME_RE}', 6)
         WHEN '' THEN '-04:00' WHEN 'Z' THEN '+00:00'
         ELSE regexp_extract(reported_at, '{ISO_DATETIME_RE}', 6) END,
-      '%Y-%m-%d %H:%M:%S.%f%z')
+      '%Y-%m-%d %H:%M:%S.%f%z')))
   END AS event_ts
 FROM (
-  SELECT topic, "partition", "offset", "timestamp" AS kafka_ts, key, value, raw, report_present, is_obj,
+  SELECT topic, "partition", "offset", make_timestamp(epoch_us("timestamp")) AS kafka_ts, key, value, raw,
+      report_present, is_obj,
       {_FIELDS}
   FROM (
     SELECT *,
@@ -68,3 +69,116 @@ FROM (
   )
 )
 """
+
+
+def _with_reports(body: str) -> str:
+    return f"WITH reports AS ({PARSED_REPORTS_SQL})\n{body}"
+
+
+# Shared SQL snippets: UTC day and hour of a naive UTC timestamp, lag in seconds.
+def utc_day_sql(ts: str) -> str:
+    return f"CAST({ts} AS DATE)"
+
+
+def utc_hour_sql(ts: str) -> str:
+    return f"date_trunc('hour', {ts})"
+
+
+PARSE_EVENT_TIME_SQL = _with_reports("SELECT report_id, reported_at, event_ts FROM reports")
+
+FLAG_REPORT_KIND_SQL = _with_reports("""
+SELECT report_id, report_kind,
+       CASE WHEN report_kind = 'new' THEN 1 ELSE 0 END AS is_new,
+       CASE WHEN report_kind = 'end' THEN 1 ELSE 0 END AS is_end
+FROM reports""")
+
+DECODE_ENVELOPE_SQL = _with_reports(
+    'SELECT topic, "partition", "offset", raw AS json, kafka_ts FROM reports')
+
+UNPARSEABLE_REPORTS_SQL = _with_reports("""
+SELECT topic, "partition", "offset", kafka_ts, reason FROM (
+  SELECT *, CASE
+    WHEN value IS NULL OR octet_length(value) = 0 THEN 'null_value'
+    WHEN NOT report_present OR coalesce(report_id, report_kind, incident_id, "type", title, description,
+         district, neighborhood, reported_at, status, ended_at, source) IS NULL
+         AND incident_lat IS NULL AND incident_lon IS NULL AND lat IS NULL AND lon IS NULL
+         AND NOT has_reporter THEN 'bad_json'
+    WHEN event_ts IS NULL THEN 'bad_time' END AS reason
+  FROM reports) WHERE reason IS NOT NULL""")
+
+DERIVE_REPORT_LABELS_SQL = _with_reports("""
+SELECT report_id,
+  CASE WHEN report_kind = 'new' THEN 'Reporte de ' || "type" ELSE 'Cierre de ' || "type" END AS title,
+  CASE WHEN report_kind = 'new' THEN 'Ciudadano ' || n || ' reporta ' || "type"
+       ELSE 'Ciudadano ' || n || ' indica fin de ' || "type" END AS description,
+  CASE WHEN report_kind = 'new' THEN 'open' ELSE 'ended' END AS status,
+  'cit-' || CASE WHEN length(n) >= 4 THEN n ELSE lpad(n, 4, '0') END AS reporter_id
+FROM (
+  SELECT *, regexp_replace(regexp_extract(reporter_id, '^cit-([0-9]+)$', 1), '^0+([0-9])', '\\1') AS n
+  FROM reports
+  WHERE report_kind IN ('new', 'end') AND "type" IS NOT NULL
+    AND regexp_full_match(reporter_id, 'cit-[0-9]+'))""")
+
+DUPLICATE_REPORT_AUDIT_SQL = _with_reports("""
+SELECT report_id, count(*) AS copies, count(DISTINCT value) AS distinct_values,
+       min(kafka_ts) AS first_kafka_ts, max(kafka_ts) AS last_kafka_ts
+FROM reports WHERE report_id IS NOT NULL
+GROUP BY report_id HAVING count(*) > 1""")
+
+INCIDENT_ID_CONFLICTS_SQL = _with_reports("""
+SELECT incident_id,
+  count(DISTINCT [district, neighborhood, "type"]) AS triples,
+  count(*) AS reports,
+  count(*) FILTER (WHERE key IS NULL OR decode(key) <> incident_id) AS key_mismatches
+FROM reports WHERE incident_id IS NOT NULL
+GROUP BY incident_id HAVING count(DISTINCT [district, neighborhood, "type"]) > 1""")
+
+REPORTER_ACTIVITY_SQL = _with_reports("""
+SELECT reporter_id, count(*) AS reports,
+  count(*) FILTER (WHERE report_kind = 'new') AS new_reports,
+  count(*) FILTER (WHERE report_kind = 'end') AS end_reports,
+  count(DISTINCT report_id) AS distinct_reports,
+  count(DISTINCT CAST(event_ts AS DATE)) AS active_days,
+  min(event_ts) AS first_event_ts, max(event_ts) AS last_event_ts
+FROM reports WHERE reporter_id IS NOT NULL GROUP BY reporter_id""")
+
+TYPE_HOURLY_REPORT_COUNTS_SQL = _with_reports("""
+SELECT date_trunc('hour', event_ts) AS hour, district, "type", count(*) AS reports,
+  count(*) FILTER (WHERE report_kind = 'new') AS new_reports,
+  count(*) FILTER (WHERE report_kind = 'end') AS end_reports,
+  count(*) FILTER (WHERE report_kind IS NULL OR report_kind NOT IN ('new', 'end')) AS other_reports
+FROM reports WHERE event_ts IS NOT NULL GROUP BY ALL""")
+
+SOURCE_CHANNEL_DAILY_COUNTS_SQL = _with_reports("""
+SELECT CAST(kafka_ts AS DATE) AS day, source, count(*) AS reports,
+  count(*) FILTER (WHERE event_ts IS NOT NULL) AS timed,
+  count(*) FILTER (WHERE event_ts IS NOT NULL AND report_kind IN ('new', 'end')) AS usable
+FROM reports WHERE report_present GROUP BY ALL""")
+
+LATE_ARRIVAL_PROFILE_SQL = _with_reports("""
+SELECT date_trunc('hour', event_ts) AS hour,
+  CASE WHEN lag < 0 THEN 'ahead' WHEN lag < 10 THEN 'under_10s' WHEN lag < 60 THEN 'under_1m'
+       WHEN lag < 900 THEN 'under_15m' WHEN lag < 3600 THEN 'under_1h' ELSE 'over_1h' END AS bucket,
+  count(*) AS reports, max(lag) AS max_lag_seconds
+FROM (SELECT *, (epoch_us(kafka_ts) - epoch_us(event_ts)) / 1000000.0 AS lag
+      FROM reports WHERE event_ts IS NOT NULL)
+GROUP BY ALL""")
+
+UNKNOWN_REPORT_KEYS_SQL = _with_reports("""
+SELECT key_name, count(*) AS records, min(kafka_ts) AS first_kafka_ts FROM (
+  SELECT DISTINCT "partition", "offset", topic, rn, kafka_ts, unnest(json_keys(j)) AS key_name
+  FROM (SELECT *, CASE WHEN is_obj THEN CAST(raw AS JSON) END AS j,
+               row_number() OVER () AS rn FROM reports) WHERE j IS NOT NULL)
+WHERE key_name NOT IN ('report_id', 'report_kind', 'incident_id', 'type', 'title', 'description',
+  'district', 'neighborhood', 'incident_lat', 'incident_lon', 'lat', 'lon', 'reported_at', 'status',
+  'ended_at', 'source', 'reporter')
+GROUP BY key_name""")
+
+NAME_VARIANT_AUDIT_SQL = _with_reports("""
+SELECT field, normal_form, count(*) AS spellings, sum(n) AS reports FROM (
+  SELECT field, raw, lower(trim(nfc_normalize(raw))) AS normal_form, count(*) AS n FROM (
+    SELECT 'district' AS field, district AS raw FROM reports WHERE report_present
+    UNION ALL SELECT 'neighborhood', neighborhood FROM reports WHERE report_present
+    UNION ALL SELECT 'type', "type" FROM reports WHERE report_present)
+  WHERE raw IS NOT NULL GROUP BY field, raw)
+GROUP BY field, normal_form HAVING count(*) >= 2""")
