@@ -29,29 +29,57 @@ def trigger_interval(kafka_ts) -> "F.Column":
     return F.floor(F.unix_micros(kafka_ts) / F.lit(TRIGGER_MICROS))
 
 
-def batch_statistics(records: DataFrame) -> DataFrame:
+def batch_statistics(records: DataFrame, carried: "Carried" = None) -> DataFrame:
     """One row per micro-batch: id, rows, running max event time, watermark.
 
     Input: records with ``kafka_ts`` and ``event_ts``. Output columns:
     ``interval``, ``batch_id``, ``rows``, ``batch_max_event_ts``,
     ``max_event_ts`` (M(b)), ``watermark`` (M(b-1) - delay, in effect while
     ``b`` runs) and ``late_threshold`` (M(b-2) - delay).
+
+    ``carried`` continues a log already under way: batch ids start after its
+    last one, the running maximum starts from its M values, and records of
+    intervals it already covered count toward the next new batch.
     """
-    per_interval = records.groupBy(trigger_interval(F.col("kafka_ts")).alias("interval")).agg(
+    interval = trigger_interval(F.col("kafka_ts"))
+    if carried is not None:
+        interval = F.greatest(interval, F.lit(carried.last_interval + 1))
+    per_interval = records.groupBy(interval.alias("interval")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.max("event_ts").alias("batch_max_event_ts"),
-    )
+    ).withColumn("seed", F.lit(False))
+    first_id = 0
+    if carried is not None:
+        spark = records.sparkSession
+        seeds = spark.createDataFrame(
+            [(carried.last_interval - 1, 0, carried.m_prev, True),
+             (carried.last_interval, 0, carried.m_last, True)],
+            "interval long, rows long, batch_max_event_ts timestamp, seed boolean")
+        per_interval = per_interval.unionByName(seeds)
+        first_id = carried.next_batch_id - 2
     # The interval table is bounded by the covered time span (2,880 rows a
     # day), so a global ordering over it is cheap.
     order = Window.orderBy("interval")
     running = Window.orderBy("interval").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     delay = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(WATERMARK_MICROS / 1_000_000))
     stats = (per_interval
-             .withColumn("batch_id", (F.row_number().over(order) - 1).cast("bigint"))
-             .withColumn("max_event_ts", F.max("batch_max_event_ts").over(running)))
-    return (stats
-            .withColumn("watermark", F.lag("max_event_ts", 1).over(order) - delay)
-            .withColumn("late_threshold", F.lag("max_event_ts", 2).over(order) - delay))
+             .withColumn("batch_id", (F.row_number().over(order) - 1 + F.lit(first_id)).cast("bigint"))
+             .withColumn("max_event_ts", F.max("batch_max_event_ts").over(running))
+             .withColumn("prev_max_event_ts", F.lag("max_event_ts", 1).over(order)))
+    stats = (stats
+             .withColumn("watermark", F.col("prev_max_event_ts") - delay)
+             .withColumn("late_threshold", F.lag("max_event_ts", 2).over(order) - delay))
+    return stats.where(~F.col("seed")).drop("seed")
+
+
+class Carried:
+    """Where a log under way stands: next batch id, last interval, M(last), M(last-1)."""
+
+    def __init__(self, next_batch_id: int, last_interval: int, m_last, m_prev):
+        self.next_batch_id = next_batch_id
+        self.last_interval = last_interval
+        self.m_last = m_last
+        self.m_prev = m_prev
 
 
 def assign_batches(records: DataFrame, stats: DataFrame) -> DataFrame:
@@ -67,37 +95,71 @@ def assign_batches(records: DataFrame, stats: DataFrame) -> DataFrame:
     return with_window.withColumn("is_late", late & F.col("event_ts").isNotNull())
 
 
-def update_log(assigned: DataFrame) -> DataFrame:
-    """Cumulative decision rows per (micro-batch, touched cell).
+CELL_PARTIALS = ["b_new", "b_end", "b_first", "b_last", "b_lat_sum", "b_lat_n", "b_lon_sum", "b_lon_n"]
 
-    A cell touched by an accepted record in batch ``b`` emits its cumulative
-    values after ``b`` when they match a rule; rows are never retracted.
-    """
+
+def cell_partials(assigned: DataFrame) -> DataFrame:
+    """Per (micro-batch, cell) mergeable partial aggregates of accepted records."""
     accepted = assigned.where(F.col("event_ts").isNotNull() & ~F.col("is_late"))
-    lat_ok = F.col("incident_lat").isNotNull()
-    lon_ok = F.col("incident_lon").isNotNull()
-    partial = accepted.groupBy("batch_id", *CELL_KEYS).agg(
+    return accepted.groupBy("batch_id", *CELL_KEYS).agg(
         F.first("window_end").alias("window_end"),
         F.sum(is_kind(F.col("report_kind"), "new")).cast("bigint").alias("b_new"),
         F.sum(is_kind(F.col("report_kind"), "end")).cast("bigint").alias("b_end"),
         F.min("event_ts").alias("b_first"),
         F.max("event_ts").alias("b_last"),
         F.sum("incident_lat").alias("b_lat_sum"),
-        F.count_if(lat_ok).alias("b_lat_n"),
+        F.count("incident_lat").alias("b_lat_n"),
         F.sum("incident_lon").alias("b_lon_sum"),
-        F.count_if(lon_ok).alias("b_lon_n"),
+        F.count("incident_lon").alias("b_lon_n"),
     )
+
+
+def update_log(assigned: DataFrame, carried_cells: DataFrame = None) -> DataFrame:
+    """Cumulative decision rows per (micro-batch, touched cell).
+
+    A cell touched by an accepted record in batch ``b`` emits its cumulative
+    values after ``b`` when they match a rule; rows are never retracted.
+    ``carried_cells`` holds cumulative partials of cells from earlier batches
+    (as ``cell_state`` returns them); they seed the running sums.
+    """
+    partial = cell_partials(assigned).withColumn("carried", F.lit(False))
+    if carried_cells is not None:
+        partial = partial.unionByName(
+            carried_cells.select("batch_id", *CELL_KEYS, "window_end", *CELL_PARTIALS)
+                         .withColumn("carried", F.lit(True)))
     upto = Window.partitionBy(*CELL_KEYS).orderBy("batch_id") \
                  .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cum = partial.select(
-        "batch_id", *CELL_KEYS, "window_end",
+        "batch_id", "carried", *CELL_KEYS, "window_end",
         F.sum("b_new").over(upto).alias("new_count"),
         F.sum("b_end").over(upto).alias("end_count"),
         F.min("b_first").over(upto).alias("first_event_ts"),
         F.max("b_last").over(upto).alias("last_event_ts"),
         (F.sum("b_lat_sum").over(upto) / F.sum("b_lat_n").over(upto)).alias("lat_avg"),
         (F.sum("b_lon_sum").over(upto) / F.sum("b_lon_n").over(upto)).alias("lon_avg"),
-    )
+    ).where(~F.col("carried"))
     labelled = cum.withColumn("decision_reason", decision_reason(F.col("new_count"), F.col("end_count")))
     return labelled.where(F.col("decision_reason").isNotNull()) \
                    .select("batch_id", *DECISION_COLUMNS)
+
+
+def cell_state(assigned: DataFrame, carried_cells: DataFrame = None, evict_before=None) -> DataFrame:
+    """Cumulative partials per cell after all batches, for carrying forward.
+
+    Cells whose window ends at or before ``evict_before`` can receive no
+    further record (it would be late), so they are dropped.
+    """
+    partial = cell_partials(assigned)
+    if carried_cells is not None:
+        partial = partial.unionByName(carried_cells.select(partial.columns))
+    merged = partial.groupBy(*CELL_KEYS).agg(
+        F.max("batch_id").alias("batch_id"),
+        F.first("window_end").alias("window_end"),
+        F.sum("b_new").alias("b_new"), F.sum("b_end").alias("b_end"),
+        F.min("b_first").alias("b_first"), F.max("b_last").alias("b_last"),
+        F.sum("b_lat_sum").alias("b_lat_sum"), F.sum("b_lat_n").alias("b_lat_n"),
+        F.sum("b_lon_sum").alias("b_lon_sum"), F.sum("b_lon_n").alias("b_lon_n"),
+    )
+    if evict_before is not None:
+        merged = merged.where(F.col("window_end") > F.lit(evict_before))
+    return merged

@@ -18,6 +18,11 @@ CSV_OPTIONS = {
     "timeZone": LOCAL_OFFSET_TEXT,
 }
 
+# The stream's own log files keep names exactly as they are (no trimming),
+# so reading the log back gives the same cells, including names that carry
+# stray white space.
+LOG_CSV_OPTIONS = dict(CSV_OPTIONS, ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
+
 
 def decision_line(decisions: DataFrame) -> Column:
     """The CSV text written for each decision row."""
@@ -25,7 +30,7 @@ def decision_line(decisions: DataFrame) -> Column:
 
 
 def write_decisions(decisions: DataFrame, out_dir: str, mode: str = "append",
-                    single_file: bool = False) -> None:
+                    single_file: bool = False, options: dict = None) -> None:
     """Writes decision rows as CSV files with a header each.
 
     ``append`` adds new files and leaves existing ones untouched. Files are
@@ -35,7 +40,7 @@ def write_decisions(decisions: DataFrame, out_dir: str, mode: str = "append",
     df = decisions.select(*DECISION_COLUMNS)
     if single_file:
         df = df.coalesce(1)
-    df.write.mode(mode).option("header", True).options(**CSV_OPTIONS).csv(out_dir)
+    df.write.mode(mode).option("header", True).options(**(options or CSV_OPTIONS)).csv(out_dir)
 
 
 def append_decisions(decisions: DataFrame, out_dir: str, single_file: bool = False) -> None:

@@ -59,7 +59,8 @@ class DecisionBatchSink:
                 return
             spark = batch.sparkSession
             csv_sink.write_decisions(batch, f"{self.output_dir}/batch_id={batch_id}",
-                                     mode="overwrite", single_file=self.single_file)
+                                     mode="overwrite", single_file=self.single_file,
+                                     options=csv_sink.LOG_CSV_OPTIONS)
             spark.createDataFrame([(int(batch_id), int(rows))], "batch_id bigint, rows bigint") \
                  .write.mode("overwrite").parquet(f"{self.log_dir}/batch_rows/batch_id={batch_id}")
             if self.api_url:

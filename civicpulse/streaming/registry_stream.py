@@ -28,7 +28,10 @@ _ORDER = ["interval", "event_ts", "report_id", "report_kind"]
 
 def apply_registry(key, batches, state):
     """Applies one key's reports of a micro-batch to its registry entry."""
-    pdf = pd.concat(list(batches), ignore_index=True)
+    frames = [b for b in batches if len(b)]
+    if not frames:
+        return
+    pdf = pd.concat(frames, ignore_index=True)
     if state.exists:
         open_id, last_kind, last_ts, version = state.get
     else:
