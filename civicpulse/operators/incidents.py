@@ -126,16 +126,17 @@ def open_registry(reports: DataFrame, order_cols=("event_ts", "report_id", "repo
     per_key = reports.groupBy(*ZONE_KEYS).agg(
         F.max_by(F.struct("report_kind", "incident_id", "event_ts"), order_key).alias("_last"),
         F.max_by(order_key, F.when(F.col("report_kind") == "end", order_key)).alias("_last_end"),
-    ).where(F.col("_last.report_kind") == "new")
+    ).where(F.col("_last.report_kind") == "new") \
+     .select(*[F.col(k).alias(f"_k_{k}") for k in ZONE_KEYS], "_last", "_last_end")
     cond = None
     for k in ZONE_KEYS:
-        c = reports[k].eqNullSafe(per_key[k])
+        c = F.col(k).eqNullSafe(F.col(f"_k_{k}"))
         cond = c if cond is None else (cond & c)
-    after_end = reports.join(per_key, cond, "inner") \
-        .where(per_key["_last_end"].isNull() | (order_key > per_key["_last_end"]))
-    first_after = after_end.groupBy(*[reports[k] for k in ZONE_KEYS]).agg(
-        F.min_by(reports["report_id"], order_key).alias("tracked_id"),
-        F.first(per_key["_last"]).alias("_last"),
+    after_end = reports.withColumn("_order", order_key).join(per_key, cond, "inner") \
+        .where(F.col("_last_end").isNull() | (F.col("_order") > F.col("_last_end")))
+    first_after = after_end.groupBy(*ZONE_KEYS).agg(
+        F.min_by("report_id", F.col("_order")).alias("tracked_id"),
+        F.first("_last").alias("_last"),
     )
     return first_after.select(
         *ZONE_KEYS, "tracked_id",
