@@ -48,7 +48,13 @@ def append_decisions(decisions: DataFrame, out_dir: str, single_file: bool = Fal
 
 
 def read_decisions(spark, path: str) -> DataFrame:
-    """Reads decision CSV files back into typed rows (millisecond precision)."""
+    """Reads decision CSV files back into typed rows (millisecond precision).
+
+    An unquoted empty field is null and a quoted one (``""``) the empty
+    string: the reader's null marker is set to a character the files never
+    hold, so only truly empty fields map to null.
+    """
     from civicpulse.schemas import DECISION_SCHEMA
     return (spark.read.schema(DECISION_SCHEMA).option("header", True)
-            .option("escape", "\\").options(**CSV_OPTIONS).csv(path))
+            .option("escape", "\\").option("nullValue", "\u0000")
+            .options(**CSV_OPTIONS).csv(path))

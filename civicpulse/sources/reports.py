@@ -28,14 +28,25 @@ def parse_messages(messages: DataFrame, fields=None, keep=("topic", "partition",
     parsed = messages.select(
         *[F.col(c) for c in keep],
         F.col("timestamp").alias("kafka_ts"),
-        report.alias("report"),
+        _once(report).alias("report"),
     )
     out = parsed.select("*", *[F.col("report")[f].alias(f) for f in fields])
     if with_event_time:
-        out = out.withColumn("event_ts", parse_event_time(F.col("reported_at")))
+        out = out.select("*", _once(parse_event_time(F.col("reported_at"))).alias("event_ts"))
     return out
 
 
+def _once(expr):
+    """Evaluates ``expr`` once per row, as the output of a one-element explode.
+
+    The optimizer inlines a projected expression into every later use and
+    pushes filters below the projection, which would rerun the JSON parse
+    for each field and filter. Filters cannot move below a generator's
+    output, so the parse runs exactly once.
+    """
+    return F.explode(F.array(expr))
+
+
 def decode_envelope(messages: DataFrame) -> DataFrame:
     """Record value as text beside its broker time, with its position."""
     return messages.select(
