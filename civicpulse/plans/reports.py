@@ -21,6 +21,13 @@ def decode_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report_source.decode_envelope(report_records(spark, tables_dir))
 
 
+def parse_report_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each record's position and its report parsed against the fixed schema."""
+    parsed = reports(spark, tables_dir, fields=ALL_FIELDS, keep=("topic", "partition", "offset"),
+                     with_event_time=False)
+    return parsed.select("topic", "partition", "offset", "report")
+
+
 def flatten_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 17 report fields as columns, then the broker time."""
     parsed = reports(spark, tables_dir, fields=ALL_FIELDS, keep=())
@@ -92,9 +99,11 @@ def duplicate_report_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report ids delivered in more than one record."""
     r = reports(spark, tables_dir, fields=["report_id"], keep=("value",), with_event_time=False) \
         .where(F.col("report_id").isNotNull())
+    # Distinct values are counted on a SHA-256 digest: the shuffle carries 32
+    # bytes per record instead of report texts that can run to many kilobytes.
     g = r.groupBy("report_id").agg(
         F.count(F.lit(1)).alias("copies"),
-        F.countDistinct("value").alias("distinct_values"),
+        F.countDistinct(F.sha2(F.col("value"), 256)).alias("distinct_values"),
         F.min("kafka_ts").alias("first_kafka_ts"),
         F.max("kafka_ts").alias("last_kafka_ts"))
     return g.where(F.col("copies") > 1)
