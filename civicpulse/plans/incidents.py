@@ -54,3 +54,26 @@ def orphan_end_reports(spark: SparkSession, tables_dir: str,
         F.count(F.lit(1)).alias("orphans"),
         F.min("event_ts").alias("first_event_ts"),
         F.max("event_ts").alias("last_event_ts"))
+
+
+def incident_resolution_times(spark: SparkSession, tables_dir: str,
+                              chunk_seconds: int = I.DEFAULT_CHUNK_SECONDS,
+                              accuracy: int = 10_000) -> DataFrame:
+    """How incidents end, per district and type: counts and time to close.
+
+    From the tracked incidents: ``incidents`` (opened), ``closed`` (closed by
+    an end report), ``mean_seconds`` and ``max_seconds`` of closed incidents,
+    and ``p50_seconds``/``p90_seconds`` from a mergeable quantile sketch, so a
+    busy district never gathers its durations in one place.
+    """
+    life = incident_lifecycle(spark, tables_dir, chunk_seconds)
+    d = F.col("duration_seconds")
+    q = F.percentile_approx(d, [0.5, 0.9], accuracy)
+    g = life.groupBy("district", "type").agg(
+        F.count(F.lit(1)).alias("incidents"),
+        F.count(d).alias("closed"),
+        F.avg(d).alias("mean_seconds"),
+        F.max(d).alias("max_seconds"),
+        q.alias("q"))
+    return g.select("district", "type", "incidents", "closed", "mean_seconds", "max_seconds",
+                    F.col("q")[0].alias("p50_seconds"), F.col("q")[1].alias("p90_seconds"))

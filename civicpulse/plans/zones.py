@@ -22,18 +22,21 @@ def zone_catalog_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_zone_catalog(zone_lines(spark, tables_dir))
 
 
-def _positioned_reports(spark, tables_dir):
+POINT_COLUMNS = ["partition", "offset", "report_id", "district", "neighborhood", "incident_lat", "incident_lon"]
+
+
+def _positioned_reports(spark, tables_dir, with_topic=False):
     r = reports(spark, tables_dir,
                 fields=["report_id", "district", "neighborhood", "incident_lat", "incident_lon"],
-                keep=("partition", "offset"), with_event_time=False)
-    return r.where(F.col("incident_lat").isNotNull() & F.col("incident_lon").isNotNull()).select(
-        "partition", "offset", "report_id", "district", "neighborhood", "incident_lat", "incident_lon")
+                keep=("topic", "partition", "offset"), with_event_time=False)
+    cols = (["topic"] if with_topic else []) + POINT_COLUMNS
+    return r.where(F.col("incident_lat").isNotNull() & F.col("incident_lon").isNotNull()).select(*cols)
 
 
 def reports_outside_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reports whose position lies outside every box of the zone they name."""
     zones = zone_catalog_load(spark, tables_dir)
-    return Z.points_outside_named_zone(_positioned_reports(spark, tables_dir), zones)
+    return Z.points_outside_named_zone(_positioned_reports(spark, tables_dir), zones).select(*POINT_COLUMNS)
 
 
 def locate_zone_by_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,3 +77,29 @@ def zone_decision_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return joined.select("district", "neighborhood",
                          *[F.coalesce(F.col(r), F.lit(0)).cast("bigint").alias(r)
                            for r in ("unattended", "consensus_new", "resolved_only")])
+
+
+def zone_assignment_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records naming no catalog zone whose position lies only in boxes of one
+    catalog zone, with the names that zone suggests.
+
+    Such reports usually carry a misspelled zone name; the suggestion lets them
+    be corrected and counted in the right cells. One row per stored record
+    position (copies of a record share it); positions inside no box, or inside
+    boxes of different zones, give no suggestion.
+    """
+    zones = zone_catalog_load(spark, tables_dir).distinct()
+    catalog_pairs = Z.broadcast_if_small(zones.select(
+        F.col("district").alias("_cd"), F.col("neighborhood").alias("_cn")).distinct())
+    points = _positioned_reports(spark, tables_dir, with_topic=True)
+    unknown = points.join(catalog_pairs, (F.col("district") == F.col("_cd"))
+                          & (F.col("neighborhood") == F.col("_cn")), "left_anti")
+    located = Z.locate_points(unknown, zones).where(F.col("zone_district").isNotNull())
+    keys = ["topic", "partition", "offset", "report_id", "district", "neighborhood"]
+    named = located.groupBy(*keys).agg(
+        F.countDistinct(F.struct("zone_district", "zone_neighborhood")).alias("zones"),
+        F.min("zone_district").alias("suggested_district"),
+        F.min("zone_neighborhood").alias("suggested_neighborhood"))
+    return named.where(F.col("zones") == 1).select(
+        "topic", "partition", "offset", "report_id", "district", "neighborhood",
+        "suggested_district", "suggested_neighborhood")

@@ -64,3 +64,17 @@ FROM zones a JOIN zones b
 WHERE (greatest(a.lat_min, b.lat_min) <= least(a.lat_max, b.lat_max)
        AND greatest(a.lon_min, b.lon_min) <= least(a.lon_max, b.lon_max))
    OR (a.district = b.district AND a.neighborhood = b.neighborhood)"""
+
+ZONE_ASSIGNMENT_REPAIR_SQL = f"""WITH {_ZONES}, {_POINTS},
+unknown AS (
+  SELECT * FROM points p WHERE NOT EXISTS (
+    SELECT 1 FROM zones z WHERE z.district = p.district AND z.neighborhood = p.neighborhood)),
+hits AS (
+  SELECT p.topic, p."partition", p."offset", p.report_id, p.district, p.neighborhood,
+    z.district AS zd, z.neighborhood AS zn
+  FROM unknown p JOIN zones z ON {_INSIDE})
+SELECT topic, "partition", "offset", report_id, district, neighborhood,
+  min(zd) AS suggested_district, min(zn) AS suggested_neighborhood
+FROM hits
+GROUP BY topic, "partition", "offset", report_id, district, neighborhood
+HAVING count(DISTINCT [zd, zn]) = 1"""

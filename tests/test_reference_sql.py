@@ -73,3 +73,38 @@ def test_matches_reference_sql(spark, name, dataset):
     job, sql = CASES[name]
     folder = tables(dataset)
     assert_same(job(spark, folder), sql, folder)
+
+
+EXTRA_CASES = {
+    "zone_assignment_repair": (zones.zone_assignment_repair, zones_sql.ZONE_ASSIGNMENT_REPAIR_SQL),
+}
+
+
+@pytest.mark.parametrize("dataset", ["sf0.001", "sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(EXTRA_CASES))
+def test_added_jobs_match_reference_sql(spark, name, dataset):
+    job, sql = EXTRA_CASES[name]
+    folder = tables(dataset)
+    assert_same(job(spark, folder), sql, folder)
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_resolution_times_against_lifecycle(spark, dataset):
+    """Counts and means exact; quantiles within one percent of rank of the exact ones."""
+    folder = tables(dataset)
+    life = incidents.incident_lifecycle(spark, folder).toPandas()
+    got = {(r["district"], r["type"]): r for r in incidents.incident_resolution_times(spark, folder).collect()}
+    for (d, t), grp in life.groupby(["district", "type"], dropna=False):
+        key = (None if d != d else d, None if t != t else t)
+        row = got[key]
+        closed = grp["duration_seconds"].dropna().sort_values().tolist()
+        assert row["incidents"] == len(grp) and row["closed"] == len(closed)
+        if not closed:
+            assert row["p50_seconds"] is None
+            continue
+        assert abs(row["mean_seconds"] - sum(closed) / len(closed)) < 1e-6
+        assert row["max_seconds"] == closed[-1]
+        for q, col in ((0.5, "p50_seconds"), (0.9, "p90_seconds")):
+            lo = closed[max(0, int((q - 0.01) * len(closed)) - 1)]
+            hi = closed[min(len(closed) - 1, int((q + 0.01) * len(closed)) + 1)]
+            assert lo <= row[col] <= hi
