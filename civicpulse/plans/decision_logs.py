@@ -52,9 +52,9 @@ def replayed_files(lines: DataFrame) -> DataFrame:
     orig_lines = lines.select(F.col("file_path").alias("original_path"), "line_no",
                               F.col("value").alias("original_value"))
     matched = cand_lines.join(orig_lines, ["original_path", "line_no"], "left")
-    verdict = matched.groupBy("file_path", "original_path", "lines").agg(
+    checked = matched.groupBy("file_path", "original_path", "lines").agg(
         F.count_if(F.col("value").eqNullSafe(F.col("original_value"))).alias("equal_lines"))
-    return verdict.where(F.col("equal_lines") == F.col("lines")) \
+    return checked.where(F.col("equal_lines") == F.col("lines")) \
                   .select("file_path", "original_path", "lines")
 
 
