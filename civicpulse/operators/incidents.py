@@ -13,8 +13,11 @@ a stream before that.
 The scan is a segmented prefix computation, split so no key lands in one
 task: each key's reports are cut into time chunks; one window pass per chunk
 finds local openers, a small per-chunk summary carries the last kind and the
-last opener across chunks, and a join brings that back. A key holding a third
-of all reports is spread over as many tasks as it has chunks.
+last opener across chunks, and a join brings that back. Chunks are 60 seconds
+of event time by default, so one task holds at most a minute of the busiest
+key; the per-chunk summary carries only a few narrow columns. Optionally chunk
+lengths are sized per key from its report count and time span (one extra pass
+over the reports) so every chunk holds about ``rows_per_chunk`` reports.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -22,26 +25,55 @@ from pyspark.sql import functions as F
 
 from civicpulse.schemas import ZONE_KEYS
 
-DEFAULT_CHUNK_SECONDS = 3600
+DEFAULT_CHUNK_SECONDS = 60
+# Per-key chunk lengths are broadcast after this many keys have been checked.
+BROADCAST_KEY_ROWS = 1_000_000
 
 
 def _order_struct(order_cols):
     return F.struct(*[F.col(c) for c in order_cols])
 
 
+def _chunk_lengths(reports: DataFrame, chunk_col: str, rows_per_chunk: int) -> DataFrame:
+    """Per zone key, a chunk length in seconds giving about ``rows_per_chunk`` rows."""
+    secs = F.unix_seconds(F.col(chunk_col))
+    per_key = reports.groupBy(*ZONE_KEYS).agg(
+        F.count(F.lit(1)).alias("_n"), (F.max(secs) - F.min(secs) + 1).alias("_span"))
+    length = F.greatest(F.lit(1), F.floor(F.col("_span") * F.lit(rows_per_chunk) / F.col("_n")))
+    return per_key.select(*[F.col(k).alias(f"_len_{k}") for k in ZONE_KEYS],
+                          length.cast("long").alias("_chunk_len"))
+
+
+def _with_chunks(reports: DataFrame, chunk_col: str, chunk_seconds, rows_per_chunk) -> DataFrame:
+    secs = F.unix_seconds(F.col(chunk_col))
+    if rows_per_chunk is None:
+        return reports.withColumn("_chunk", F.floor(secs / F.lit(chunk_seconds)))
+    lengths = _chunk_lengths(reports, chunk_col, rows_per_chunk)
+    if lengths.count() <= BROADCAST_KEY_ROWS:
+        lengths = F.broadcast(lengths)
+    cond = None
+    for k in ZONE_KEYS:
+        c = F.col(k).eqNullSafe(F.col(f"_len_{k}"))
+        cond = c if cond is None else (cond & c)
+    joined = reports.join(lengths, cond, "inner")
+    return joined.withColumn("_chunk", F.floor(secs / F.col("_chunk_len"))) \
+                 .drop("_chunk_len", *[f"_len_{k}" for k in ZONE_KEYS])
+
+
 def track(reports: DataFrame, order_cols=("event_ts", "report_id", "report_kind"),
-          chunk_seconds: int = DEFAULT_CHUNK_SECONDS, chunk_col: str = "event_ts") -> DataFrame:
+          chunk_seconds: int = DEFAULT_CHUNK_SECONDS, chunk_col: str = "event_ts",
+          rows_per_chunk: int = None) -> DataFrame:
     """Adds ``tracked_id``, ``is_orphan`` and ``opened_at`` to new/end reports.
 
     Input: rows with ``report_kind`` in (new, end), the zone keys,
     ``report_id`` and every column of ``order_cols`` (ascending, nulls first).
     ``opened_at`` is the event time of the opening report, which together
-    with ``tracked_id`` identifies the incident.
+    with ``tracked_id`` identifies the incident. ``rows_per_chunk`` sizes
+    chunks per key instead of using ``chunk_seconds`` for all keys.
     """
     order_cols = list(order_cols)
     keys = ZONE_KEYS
-    chunked = reports.withColumn(
-        "_chunk", F.floor(F.unix_seconds(F.col(chunk_col)) / F.lit(chunk_seconds)))
+    chunked = _with_chunks(reports, chunk_col, chunk_seconds, rows_per_chunk)
     in_chunk = Window.partitionBy(*keys, "_chunk").orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
     upto = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     is_new = F.col("report_kind") == "new"

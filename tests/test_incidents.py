@@ -54,8 +54,8 @@ SCHEMA = "district string, neighborhood string, type string, report_id string, r
 def test_track_matches_sequential_walk_across_chunks(spark):
     rows = _rows(7)
     df = spark.createDataFrame(rows, SCHEMA)
-    for chunk in (600, 3600, 86400):
-        got = I.track(df, chunk_seconds=chunk).select(
+    for chunk, per_chunk in ((60, None), (3600, None), (86400, None), (None, 5), (None, 10**6)):
+        got = I.track(df, chunk_seconds=chunk, rows_per_chunk=per_chunk).select(
             "district", "neighborhood", "type", "report_id", "report_kind", "event_ts",
             "tracked_id", "opened_at", "is_orphan").collect()
         assert sorted((tuple(r) for r in got), key=repr) == _walk(rows), chunk
