@@ -93,20 +93,23 @@ def hot_cells_topk(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFra
 
 
 def _new_rows_of_consensus(spark, tables_dir, fields):
-    """New-kind rows of cells decided as consensus_new, with their cell keys.
+    """New-kind rows of cells labelled consensus_new, with the cell's new_count.
 
-    ``fields`` are report fields (or ``event_ts``) to carry along.
+    The cell totals come from a window partitioned by cell over the same rows,
+    so the reports are parsed once and shuffled once, with no join; a cell
+    spans ten minutes, which bounds each window partition.
     """
     base = ["report_kind", "district", "neighborhood", "type", "reported_at"]
     wanted = base + [f for f in fields if f not in base and f != "event_ts"]
-    rows = reports(spark, tables_dir, fields=wanted, keep=())
-    rows = C.with_window(rows)
-    consensus = incident_decisions(spark, tables_dir) \
-        .where(F.col("decision_reason") == "consensus_new").select(*KEY_COLS, "new_count")
-    new_rows = rows.where(F.col("report_kind") == "new")
-    joined = new_rows.join(consensus, C.cell_key_condition(new_rows, consensus), "inner")
-    return joined.select(*[new_rows[k] for k in KEY_COLS], consensus["new_count"],
-                         *[new_rows[c] for c in fields if c not in KEY_COLS])
+    rows = C.with_window(reports(spark, tables_dir, fields=wanted, keep=()))
+    cell = Window.partitionBy(*KEY_COLS)
+    with_totals = (rows
+                   .withColumn("new_count", F.sum(F.when(F.col("report_kind") == "new", 1).otherwise(0)).over(cell))
+                   .withColumn("end_count", F.sum(F.when(F.col("report_kind") == "end", 1).otherwise(0)).over(cell)))
+    consensus = with_totals.where((F.col("end_count") == 0) & (F.col("new_count") >= 2)
+                                  & (F.col("report_kind") == "new"))
+    return consensus.select(*KEY_COLS, F.col("new_count").cast("bigint").alias("new_count"),
+                            *[c for c in fields if c not in KEY_COLS])
 
 
 def consensus_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
