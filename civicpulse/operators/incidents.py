@@ -23,6 +23,7 @@ over the reports) so every chunk holds about ``rows_per_chunk`` reports.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from civicpulse.plans.scratch import checkpointed
 from civicpulse.schemas import ZONE_KEYS
 
 DEFAULT_CHUNK_SECONDS = 60
@@ -62,7 +63,7 @@ def _with_chunks(reports: DataFrame, chunk_col: str, chunk_seconds, rows_per_chu
 
 def track(reports: DataFrame, order_cols=("event_ts", "report_id", "report_kind"),
           chunk_seconds: int = DEFAULT_CHUNK_SECONDS, chunk_col: str = "event_ts",
-          rows_per_chunk: int = None) -> DataFrame:
+          rows_per_chunk: int = None, materialize: bool = True) -> DataFrame:
     """Adds ``tracked_id``, ``is_orphan`` and ``opened_at`` to new/end reports.
 
     Input: rows with ``report_kind`` in (new, end), the zone keys,
@@ -70,6 +71,10 @@ def track(reports: DataFrame, order_cols=("event_ts", "report_id", "report_kind"
     ``opened_at`` is the event time of the opening report, which together
     with ``tracked_id`` identifies the incident. ``rows_per_chunk`` sizes
     chunks per key instead of using ``chunk_seconds`` for all keys.
+
+    With ``materialize`` the chunk-scanned rows are checkpointed once, so the
+    per-chunk summary and the rows themselves come from one read of the input
+    and keep their partitioning by (key, chunk).
     """
     order_cols = list(order_cols)
     keys = ZONE_KEYS
@@ -88,6 +93,8 @@ def track(reports: DataFrame, order_cols=("event_ts", "report_id", "report_kind"
     local = (local
              .withColumn("_local_open", local_open)
              .withColumn("_run_local", F.last(F.when(local_open, opener_value), ignorenulls=True).over(upto)))
+    if materialize:
+        local = checkpointed(local)
 
     order_key = _order_struct(order_cols)
     summary = local.groupBy(*keys, "_chunk").agg(

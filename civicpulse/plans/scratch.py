@@ -22,3 +22,20 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder path ``<root>/civicpulse/<name>-<uuid>`` (not created yet)."""
     return f"{checkpoint_root(spark)}/civicpulse/{name}-{uuid.uuid4().hex}"
+
+
+def checkpointed(df, eager: bool = True):
+    """``df.checkpoint()`` into the shared checkpoint folder, when one is set.
+
+    Cuts the lineage so later branches read the saved rows instead of
+    recomputing them (and re-reading and re-parsing the input). Returns
+    ``df`` unchanged when no checkpoint folder is configured.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root:
+            return df
+        sc.setCheckpointDir(root)
+    return df.checkpoint(eager=eager)
