@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from civicpulse.functions.decisions import decision_event_id, payload_body
 from civicpulse.operators import cells as C
 from civicpulse.operators import replay as R
-from civicpulse.plans.decisions import agg_kind_counts
 from civicpulse.plans.inputs import reports
+from civicpulse.plans.scratch import checkpointed
 from civicpulse.schemas import CELL_KEYS, DECISION_COLUMNS, DECISION_INPUT_FIELDS
 from civicpulse.settings import DEFAULT_CITY
 
@@ -22,8 +22,20 @@ def _records(spark, tables_dir, extra_fields=()):
     return reports(spark, tables_dir, fields=list(DECISION_INPUT_FIELDS) + list(extra_fields))
 
 
-def _assigned(spark, tables_dir, extra_fields=()):
-    records = _records(spark, tables_dir, extra_fields)
+def _narrow_records(spark, tables_dir, extra_fields=()):
+    """Parsed records, narrow columns only, checkpointed once.
+
+    They feed several passes (per-interval statistics, the join back, batch
+    cells), which then read the saved rows instead of re-parsing the dump.
+    """
+    fields = list(DECISION_INPUT_FIELDS) + list(extra_fields)
+    parsed = _records(spark, tables_dir, extra_fields)
+    return checkpointed(parsed.select("topic", "partition", "offset", "kafka_ts", "event_ts", *fields))
+
+
+def _assigned(spark, tables_dir, extra_fields=(), records=None):
+    """Records with batch ids and late flags."""
+    records = records if records is not None else _narrow_records(spark, tables_dir, extra_fields)
     return R.assign_batches(records, R.batch_statistics(records))
 
 
@@ -54,10 +66,11 @@ def agg_batch_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stale_stream_decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cells whose last streamed row disagrees with the batch answer."""
-    log = decision_update_log(spark, tables_dir)
+    records = _narrow_records(spark, tables_dir)
+    log = R.update_log(_assigned(spark, tables_dir, records=records))
     last = log.groupBy(*CELL_KEYS).agg(
         F.max_by(F.struct("decision_reason", "new_count", "end_count"), F.col("batch_id")).alias("l"))
-    batch = C.classify_cells(agg_kind_counts(spark, tables_dir))
+    batch = C.classify_cells(C.aggregate_cells(records).select(*CELL_KEYS, "new_count", "end_count"))
     joined = last.join(batch, C.cell_key_condition(last, batch), "left")
     out = joined.select(
         *[last[k] for k in CELL_KEYS],
