@@ -39,9 +39,7 @@ def zone_data_lines(lines: DataFrame) -> DataFrame:
 
 
 def _bound(fields, i):
-    text = trim_controls(fields[i])
-    number = text.try_cast("double")
-    return number, text
+    return trim_controls(fields[i]).try_cast("double")
 
 
 def load_zone_catalog(lines: DataFrame, require_rows: bool = True) -> DataFrame:
@@ -54,7 +52,7 @@ def load_zone_catalog(lines: DataFrame, require_rows: bool = True) -> DataFrame:
     data = zone_data_lines(lines).select(fields.alias("f"))
     bounds = [_bound(F.col("f"), i) for i in range(2, 6)]
     bad = None
-    for number, _ in bounds:
+    for number in bounds:
         cond = number.isNull()
         bad = cond if bad is None else (bad | cond)
     message = F.concat(F.lit("zone catalog bound is not a number: "), F.concat_ws(",", F.col("f")))
@@ -62,7 +60,7 @@ def load_zone_catalog(lines: DataFrame, require_rows: bool = True) -> DataFrame:
     zones = checked.select(
         trim_controls(F.col("f")[0]).alias("district"),
         trim_controls(F.col("f")[1]).alias("neighborhood"),
-        *[number.alias(name) for (number, _), name in
+        *[number.alias(name) for number, name in
           zip(bounds, ["lat_min", "lat_max", "lon_min", "lon_max"])],
     )
     if require_rows and zones.isEmpty():

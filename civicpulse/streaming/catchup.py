@@ -22,6 +22,7 @@ interrupted before Spark commits it is rerun from the same state and records
 and replaces its partial output.
 """
 
+import datetime
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 from civicpulse.operators import replay as R
 from civicpulse.plans.payloads import payloads_of
 from civicpulse.schemas import DECISION_COLUMNS, DECISION_INPUT_FIELDS
-from civicpulse.settings import DEFAULT_CITY, TRIGGER_MICROS, WATERMARK_MICROS
+from civicpulse.settings import DEFAULT_CITY, WATERMARK_MICROS
 from civicpulse.sinks import csv as csv_sink
 from civicpulse.sinks import http as http_sink
 from civicpulse.sources.reports import parse_messages
@@ -120,7 +121,6 @@ _CELL_STATE_SCHEMA = ("window_start timestamp, district string, neighborhood str
 
 
 def _delay():
-    import datetime
     return datetime.timedelta(microseconds=WATERMARK_MICROS)
 
 
@@ -140,5 +140,3 @@ def start_catchup_stream(spark, source: ReportSource, output_dir: str, checkpoin
               .trigger(**(trigger or {"availableNow": True})))
     return writer.start()
 
-
-TRIGGER_SECONDS = TRIGGER_MICROS // 1_000_000

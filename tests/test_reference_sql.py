@@ -3,7 +3,7 @@
 import pytest
 
 from civicpulse.plans import (
-    decision_logs, decisions, decisions_sql, incidents, incidents_sql, payloads, reports,
+    decisions, decisions_sql, incidents, incidents_sql, payloads, reports,
     reports_sql, stream_log, stream_log_sql, zones, zones_sql,
 )
 from tests.compare import assert_same

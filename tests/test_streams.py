@@ -3,8 +3,6 @@
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
-
 from civicpulse.plans.stream_log import decision_update_log, stream_late_data, stream_watermark
 from civicpulse.streaming.catchup import start_catchup_stream
 from civicpulse.streaming.decision_stream import (
