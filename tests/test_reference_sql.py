@@ -108,3 +108,44 @@ def test_resolution_times_against_lifecycle(spark, dataset):
             lo = closed[max(0, int((q - 0.01) * len(closed)) - 1)]
             hi = closed[min(len(closed) - 1, int((q + 0.01) * len(closed)) + 1)]
             assert lo <= row[col] <= hi
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_approx_distinct_reporters_within_ten_percent(spark, dataset):
+    from tests.compare import duck
+    folder = tables(dataset)
+    exact = duck(reports_sql._with_reports("""
+        SELECT CAST(event_ts AS DATE) AS day, district, count(*) AS reports,
+               count(DISTINCT reporter_id) AS reporters
+        FROM reports WHERE event_ts IS NOT NULL AND reporter_id IS NOT NULL GROUP BY ALL"""), folder)
+    want = {(r.day.date(), None if r.district != r.district else r.district): (r.reports, r.reporters)
+            for r in exact.itertuples()}
+    got = reports.approx_distinct_reporters(spark, folder).collect()
+    assert len(got) == len(want)
+    for r in got:
+        n, d = want[(r["day"], r["district"])]
+        assert r["reports"] == n
+        assert abs(r["reporters"] - d) <= 0.1 * d
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_broker_lag_quantiles_within_rank_bounds(spark, dataset):
+    from tests.compare import duck
+    folder = tables(dataset)
+    lags = duck(reports_sql._with_reports("""
+        SELECT CAST(event_ts AS DATE) AS day, (epoch_us(kafka_ts) - epoch_us(event_ts)) / 1000000.0 AS lag
+        FROM reports WHERE event_ts IS NOT NULL"""), folder)
+    by_day = {d.date(): sorted(g["lag"]) for d, g in lags.groupby("day")}
+
+    def exact(values, rank):
+        import math
+        k = max(1, math.ceil(rank * len(values)))
+        return values[min(k, len(values)) - 1]
+
+    got = reports.broker_lag_quantiles(spark, folder).collect()
+    assert len(got) == len(by_day)
+    for r in got:
+        values = by_day[r["day"]]
+        assert r["reports"] == len(values)
+        for q, col in ((0.5, "p50"), (0.95, "p95"), (0.99, "p99")):
+            assert exact(values, q - 0.01) - 1e-9 <= r[col] <= exact(values, q + 0.01) + 1e-9
