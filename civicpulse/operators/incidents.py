@@ -7,8 +7,8 @@ none is open. So a report's incident is the opener of the run of consecutive
 ``new`` reports it belongs to (or, for an ``end``, the run just before it).
 
 Order within a key: event time, then report id (nulls first), then kind
-(``end`` before ``new``). An optional leading ``seq`` column orders batches of
-a stream before that.
+(``end`` before ``new``). Chunks are cut on the leading order column, which
+must be a timestamp.
 
 The scan is a segmented prefix computation, split so no key lands in one
 task: each key's reports are cut into time chunks; one window pass per chunk
@@ -27,7 +27,7 @@ from civicpulse.plans.scratch import checkpointed
 from civicpulse.schemas import ZONE_KEYS
 
 DEFAULT_CHUNK_SECONDS = 60
-# Per-key chunk lengths are broadcast after this many keys have been checked.
+# Per-key chunk lengths are broadcast when there are at most this many keys.
 BROADCAST_KEY_ROWS = 1_000_000
 
 
