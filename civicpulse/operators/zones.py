@@ -2,10 +2,11 @@
 
 Containment is an equi-join on a coarse grid: every zone box is listed under
 each grid cell it touches, every point under the one cell that holds it, and
-the exact inclusive bounds are checked on the candidates. The grid step is the
-largest box side in the catalog, so each box touches at most four cells and no
-candidate is ever skipped. The catalog side is broadcast only after its row
-count is checked against a limit; a larger catalog takes a shuffle join.
+the exact inclusive bounds are checked on the candidates, so no candidate is
+ever skipped. The grid step is the median box side (at least 1/64 of the
+largest), so a typical box touches four cells and no box more than 65 x 65.
+The catalog side is broadcast only after its row count is checked against a
+limit; a larger catalog takes a shuffle join.
 """
 
 from pyspark.sql import DataFrame
@@ -15,14 +16,16 @@ from pyspark.sql import functions as F
 BROADCAST_ZONE_ROWS = 200_000
 
 
+GRID_CELLS_PER_SIDE = 64
+
+
 def _grid_step(zones: DataFrame) -> float:
-    spans = zones.select(
-        F.max(F.greatest(F.abs(F.col("lat_max") - F.col("lat_min")),
-                         F.abs(F.col("lon_max") - F.col("lon_min")))).alias("s")).first()
-    step = spans["s"] if spans is not None else None
-    if step is None or step != step or step <= 0:
+    side = F.greatest(F.abs(F.col("lat_max") - F.col("lat_min")), F.abs(F.col("lon_max") - F.col("lon_min")))
+    row = zones.select(F.percentile_approx(side, 0.5).alias("median"), F.max(side).alias("largest")).first()
+    if row is None or row["largest"] is None or row["largest"] != row["largest"] or row["largest"] <= 0:
         return 1.0
-    return float(step)
+    median = row["median"] if row["median"] and row["median"] > 0 else row["largest"]
+    return float(max(median, row["largest"] / GRID_CELLS_PER_SIDE))
 
 
 def _cell(c, step):

@@ -43,6 +43,7 @@ def _zones(spark, rows):
 
 def test_locate_and_outside_against_brute_force(spark):
     rows = [("D", f"N{i}", i * 1.0, i + 1.0, 0.0, 1.0) for i in range(5)] + [("D", "N0", 10.0, 11.0, 10.0, 11.0)]
+    rows += [("E", f"M{i}", 30.0 + i, 30.5 + i, 30.0, 30.5) for i in range(4)] + [("Z", "big", 2.5, 200.0, 0.5, 150.0)]
     zones = _zones(spark, rows)
     pts = [(0.5, 0.5, "D", "N0"), (1.0, 1.0, "D", "N0"), (10.5, 10.5, "D", "N0"), (20.0, 20.0, "D", "N0"),
            (2.5, 0.2, "X", "Y"), (4.99, 0.99, "D", "N4"), (0.5, 0.5, "D", "N3")]
@@ -55,11 +56,16 @@ def test_locate_and_outside_against_brute_force(spark):
     assert got == sorted(want, key=lambda r: (r[0], r[1], r[2] or ""))
     outside = sorted((r["incident_lat"], r["neighborhood"]) for r in Z.points_outside_named_zone(points, zones).collect())
     assert outside == [(0.5, "N3"), (20.0, "N0")]
+    far = spark.createDataFrame([(150.0, 100.0, "Z", "big"), (30.25, 30.25, "E", "M0")],
+                                "incident_lat double, incident_lon double, district string, neighborhood string")
+    got_far = sorted((r["incident_lat"], r["zone_neighborhood"]) for r in Z.locate_points(far, zones).collect())
+    assert got_far == [(30.25, "M0"), (30.25, "big"), (150.0, "big")]
 
 
 def test_overlaps_against_brute_force(spark):
     rows = [("A", "a", 0.0, 1.0, 0.0, 1.0), ("A", "b", 1.0, 2.0, 0.0, 1.0), ("B", "c", 5.0, 6.0, 5.0, 6.0),
-            ("A", "a", 7.0, 8.0, 7.0, 8.0), ("C", "d", 0.5, 0.6, 0.5, 0.6), ("C", "d", 0.5, 0.6, 0.5, 0.6)]
+            ("A", "a", 7.0, 8.0, 7.0, 8.0), ("C", "d", 0.5, 0.6, 0.5, 0.6), ("C", "d", 0.5, 0.6, 0.5, 0.6),
+            ("Z", "big", 5.5, 300.0, 5.5, 90.0), ("Y", "inv", 3.0, 2.0, 3.0, 4.0)]
     got = sorted(tuple(r) for r in Z.overlapping_zone_pairs(_zones(spark, rows)).collect())
     distinct = sorted(set(rows))
     want = set()
