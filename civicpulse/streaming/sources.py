@@ -30,25 +30,31 @@ class ReportSource:
     options: dict = field(default_factory=dict)
 
 
-def report_stream(spark: SparkSession, source: ReportSource) -> DataFrame:
-    """An unbounded DataFrame of raw records: key, value, topic, partition,
-    offset, timestamp, timestampType."""
+def reader_options(source: ReportSource) -> dict:
+    """The stream reader options a source maps to."""
     if source.format == "kafka":
-        reader = (spark.readStream.format("kafka")
-                  .option("kafka.bootstrap.servers", source.bootstrap_servers)
-                  .option("subscribe", source.topic)
-                  .option("startingOffsets", "earliest")
-                  .option("failOnDataLoss", "false"))
+        opts = {
+            "kafka.bootstrap.servers": source.bootstrap_servers,
+            "subscribe": source.topic,
+            "startingOffsets": "earliest",
+            "failOnDataLoss": "false",
+        }
         if source.max_per_trigger:
-            reader = reader.option("maxOffsetsPerTrigger", str(source.max_per_trigger))
+            opts["maxOffsetsPerTrigger"] = str(source.max_per_trigger)
     else:
-        reader = spark.readStream.format(source.format).schema(MESSAGE_SCHEMA)
+        opts = {}
         if source.max_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", str(source.max_per_trigger))
+            opts["maxFilesPerTrigger"] = str(source.max_per_trigger)
         if source.path_glob:
-            reader = reader.option("pathGlobFilter", source.path_glob)
-    for k, v in source.options.items():
-        reader = reader.option(k, v)
+            opts["pathGlobFilter"] = source.path_glob
+    opts.update(source.options)
+    return opts
+
+
+def report_stream(spark: SparkSession, source: ReportSource) -> DataFrame:
+    """An unbounded DataFrame of raw records: key, value, topic, partition,
+    offset, timestamp, timestampType."""
+    reader = spark.readStream.format(source.format).options(**reader_options(source))
     if source.format == "kafka":
         return reader.load()
-    return reader.load(source.path)
+    return reader.schema(MESSAGE_SCHEMA).load(source.path)

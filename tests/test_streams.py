@@ -123,3 +123,14 @@ def test_registry_stream_matches_batch_registry(spark, workdir):
     assert ("B", "B3") in got and all(k != "A" for k, _ in got)
     assert {k for k, _ in got} == {"B", "C", "D", "E", "F"}
     assert ("C", "C5") in got
+
+
+def test_kafka_source_options():
+    from civicpulse.streaming.sources import reader_options
+    opts = reader_options(ReportSource(format="kafka", topic="city.reports", bootstrap_servers="b:9092",
+                                       max_per_trigger=5000))
+    assert opts == {"kafka.bootstrap.servers": "b:9092", "subscribe": "city.reports",
+                    "startingOffsets": "earliest", "failOnDataLoss": "false",
+                    "maxOffsetsPerTrigger": "5000"}
+    files = reader_options(ReportSource(format="parquet", path="/x", max_per_trigger=1, path_glob="r.parquet"))
+    assert files == {"maxFilesPerTrigger": "1", "pathGlobFilter": "r.parquet"}
