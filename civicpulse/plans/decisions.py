@@ -141,6 +141,21 @@ def self_consensus_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return single.select(*KEY_COLS, F.col("lo").alias("reporter_id"), "new_count", "distinct_reports")
 
 
+def duplicate_inflated_consensus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Consensus decisions that rest on repeated deliveries of the same report.
+
+    A cell reaches consensus with two new records, but those can be one report
+    delivered twice (producer retries, replayed dumps). Listed: consensus cells
+    whose new rows carry fewer than two distinct non-null report ids, with
+    ``new_count`` and ``distinct_reports``.
+    """
+    rows = _new_rows_of_consensus(spark, tables_dir, ["report_id"])
+    per_cell = rows.groupBy(*KEY_COLS).agg(
+        F.first("new_count").alias("new_count"),
+        F.countDistinct("report_id").alias("distinct_reports"))
+    return per_cell.where(F.col("distinct_reports") < 2)
+
+
 def event_id_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Event ids that two or more distinct decisions would share."""
     d = incident_decisions(spark, tables_dir)

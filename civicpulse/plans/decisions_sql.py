@@ -112,3 +112,9 @@ DECISION_DESCRIPTION_SQL = _q(f"""SELECT {KEYS}, 'status=' ||
        ELSE 'active' END || '; rule=' || decision_reason || '; new=' || new_count || '; end=' || end_count
   || '; district=' || coalesce(district, '') || '; neighborhood=' || coalesce(neighborhood, '') AS description
 FROM decisions""")
+
+DUPLICATE_INFLATED_CONSENSUS_SQL = _q(f""", {_CONSENSUS_NEW_ROWS}
+SELECT w AS window_start, district, neighborhood, "type", max(d_new) AS new_count,
+  count(DISTINCT report_id) AS distinct_reports
+FROM consensus_rows GROUP BY w, district, neighborhood, "type"
+HAVING count(DISTINCT report_id) < 2""")

@@ -77,6 +77,8 @@ def test_matches_reference_sql(spark, name, dataset):
 
 EXTRA_CASES = {
     "zone_assignment_repair": (zones.zone_assignment_repair, zones_sql.ZONE_ASSIGNMENT_REPAIR_SQL),
+    "duplicate_inflated_consensus": (decisions.duplicate_inflated_consensus,
+                                     decisions_sql.DUPLICATE_INFLATED_CONSENSUS_SQL),
 }
 
 

@@ -67,10 +67,14 @@ def test_batch_replay_trace(spark, workdir):
 def test_live_stream_trace(spark, workdir):
     write_batches(f"{workdir}/in", _batches())
     source = ReportSource(format="parquet", path=f"{workdir}/in", max_per_trigger=1)
+    # A made-up endpoint for the test that accepts every post.
     q = start_decision_stream(spark, source, f"{workdir}/out", f"{workdir}/ckpt", f"{workdir}/log",
-                              trigger={"availableNow": True})
+                              api_url="http://receiver.test/incidents/", trigger={"availableNow": True},
+                              transport=lambda url, body, headers, timeout: 201)
     q.awaitTermination()
     assert _summary(read_decision_output(spark, f"{workdir}/out")) == EXPECTED
+    deliveries = spark.read.parquet(f"{workdir}/log/deliveries")
+    assert deliveries.count() == len(EXPECTED) and deliveries.where("ok").count() == len(EXPECTED)
     counts = {r["batch_id"]: r["rows"] for r in read_batch_rows(spark, f"{workdir}/log").collect()}
     assert counts == {0: 2, 1: 1, 2: 1, 3: 1, 4: 1, 5: 1}
 
