@@ -82,12 +82,16 @@ class Carried:
         self.m_prev = m_prev
 
 
-def assign_batches(records: DataFrame, stats: DataFrame) -> DataFrame:
+def assign_batches(records: DataFrame, stats: DataFrame, carried: "Carried" = None) -> DataFrame:
     """Records with ``batch_id``, window bounds and ``is_late``.
 
     Records without an event time get null window bounds and ``is_late`` false.
     """
-    keyed = records.withColumn("interval", trigger_interval(F.col("kafka_ts")))
+    interval = trigger_interval(F.col("kafka_ts"))
+    if carried is not None:
+        # As in batch_statistics: intervals a carried log already covered join the next batch.
+        interval = F.greatest(interval, F.lit(carried.last_interval + 1))
+    keyed = records.withColumn("interval", interval)
     joined = keyed.join(stats.select("interval", "batch_id", "late_threshold"), "interval", "inner")
     win = F.window(F.col("event_ts"), WINDOW_DURATION)
     with_window = joined.withColumn("window_start", win.start).withColumn("window_end", win.end)

@@ -17,7 +17,8 @@ Between physical batches it carries, as Parquet under ``state_dir``:
 
 Every physical batch ``n`` reads state ``v=n-1``, writes its CSV rows under
 ``batch_id=<b>`` folders (dynamic overwrite, so a rerun replaces its own
-output), posts the payloads, and only then writes state ``v=n``. A batch
+output), writes the records it drops as late to a side table, posts the
+payloads, and only then writes state ``v=n``. A batch
 interrupted before Spark commits it is rerun from the same state and records
 and replaces its partial output.
 """
@@ -65,7 +66,8 @@ class CatchUpDecisionSink:
     def __call__(self, records: DataFrame, batch_id: int) -> None:
         spark = records.sparkSession
         carried, cells = self._load(spark, batch_id)
-        parsed = parse_messages(records, DECISION_INPUT_FIELDS, keep=()).persist()
+        parsed = parse_messages(records, DECISION_INPUT_FIELDS,
+                                keep=("topic", "partition", "offset")).persist()
         try:
             stats = R.batch_statistics(parsed, carried).persist()
             last = stats.agg(F.max_by(F.struct("batch_id", "interval", "max_event_ts", "prev_max_event_ts"),
@@ -74,7 +76,7 @@ class CatchUpDecisionSink:
                 self._save_state(spark, batch_id, carried, cells)
                 stats.unpersist()
                 return
-            assigned = R.assign_batches(parsed, stats)
+            assigned = R.assign_batches(parsed, stats, carried)
             log = R.update_log(assigned, cells).persist()
             # Each logical batch goes to one writer task, so each folder gets
             # one file; an explicit partition count keeps adaptive execution
@@ -86,6 +88,11 @@ class CatchUpDecisionSink:
                 .csv(self.output_dir))
             log.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows")) \
                .write.mode("overwrite").parquet(f"{self.log_dir}/batch_rows/v={batch_id}")
+            # Records dropped as late go to a side table instead of vanishing.
+            assigned.where(F.col("is_late")).select(
+                "batch_id", "topic", "partition", "offset", "event_ts", "window_end",
+                F.col("late_threshold").alias("threshold"),
+            ).write.mode("overwrite").parquet(f"{self.log_dir}/late/v={batch_id}")
             if self.api_url:
                 posted = payloads_of(log.select(*DECISION_COLUMNS), self.city)
                 http_sink.post_payloads(posted, self.api_url, f"{self.log_dir}/deliveries/v={batch_id}",

@@ -138,3 +138,18 @@ def test_kafka_source_options():
                     "maxOffsetsPerTrigger": "5000"}
     files = reader_options(ReportSource(format="parquet", path="/x", max_per_trigger=1, path_glob="r.parquet"))
     assert files == {"maxFilesPerTrigger": "1", "pathGlobFilter": "r.parquet"}
+
+
+def test_catchup_keeps_records_of_intervals_already_covered(spark, workdir):
+    """A record whose broker time falls before the last covered interval joins the next batch."""
+    batches = _batches()
+    late_broker = [record(report(kind="new", district="H", at=at(10, 27), report_id="H0"),
+                          BASE + dt.timedelta(seconds=5), 99)]
+    write_batches(f"{workdir}/in", [batches[0] + batches[1], batches[2] + late_broker])
+    source = ReportSource(format="parquet", path=f"{workdir}/in", max_per_trigger=1)
+    start_catchup_stream(spark, source, f"{workdir}/out", f"{workdir}/ckpt", f"{workdir}/log").awaitTermination()
+    got = _summary(read_decision_output(spark, f"{workdir}/out"))
+    assert (2, "H", 1, 0, "unattended") in got
+    assert {g for g in got if g[1] != "H"} == {e for e in EXPECTED if e[0] <= 2}
+    late = spark.read.parquet(f"{workdir}/log/late")
+    assert late.count() == 0
