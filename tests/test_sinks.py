@@ -91,3 +91,27 @@ def test_replayed_files_and_current_upsert(spark, workdir):
     decision_logs.upsert_current(spark, early, f"{workdir}/cur2", 0)
     stepwise = decision_logs.upsert_current(spark, late, f"{workdir}/cur2", 1).collect()
     assert [tuple(r) for r in stepwise] == [tuple(r) for r in current]
+
+
+def test_decision_line_parser_edge_cases(spark):
+    header = ",".join(DECISION_COLUMNS).upper()
+    ts = "2025-09-22T06:00:00.000-04:00"
+    lines = [
+        ("runs/a/f.csv", 1, header),
+        ("runs/a/f.csv", 2, ""),
+        ("runs/a/f.csv", 3, f'{ts},{ts},"",,"say \\"hi\\", ok",1,0,{ts},{ts},19.5,-70.25,unattended'),
+        ("runs/a/f.csv", 4, f'{ts},bad,D,"a\\\\b",T,x,2,{ts},{ts},north,,consensus_new'),
+        ("plain.csv", 5, f"{ts},{ts},D,N,T,0,3,{ts},{ts},,,resolved_only"),
+    ]
+    df = spark.createDataFrame([(p, dt.datetime(2025, 9, 22, 11), n, v) for p, n, v in lines],
+                               "file_path string, file_modified timestamp, line_no int, value string")
+    rows = {r["line_no"]: r for r in parse_decision_lines(df).collect()}
+    assert set(rows) == {3, 4, 5}
+    r3 = rows[3]
+    assert r3["run"] == "runs/a" and r3["district"] == "" and r3["neighborhood"] is None
+    assert r3["type"] == 'say "hi", ok' and r3["new_count"] == 1 and r3["lat_avg"] == 19.5
+    assert r3["window_start"] == dt.datetime(2025, 9, 22, 10, 0)
+    r4 = rows[4]
+    assert r4["window_end"] is None and r4["new_count"] is None and r4["end_count"] == 2
+    assert r4["neighborhood"] == "a\\b" and r4["lat_avg"] is None and r4["decision_reason"] == "consensus_new"
+    assert rows[5]["run"] == "" and rows[5]["lat_avg"] is None and rows[5]["end_count"] == 3
