@@ -89,3 +89,23 @@ def test_topic_stream_reads_every_record_once(spark, workdir):
                                             checkpoint_dir=f"{workdir}/ckpt")
     stored = spark.read.parquet(f"{folder}/report_messages.parquet").select(*streams.RAW_COLUMNS)
     assert streamed.exceptAll(stored).count() == 0 and stored.exceptAll(streamed).count() == 0
+
+
+def test_report_labels_from_citizen_numbers(spark, workdir):
+    t = dt.datetime(2024, 1, 1, 10, 0, tzinfo=UTC)
+    rows = [
+        record(report(report_id="a", kind="new", type_="Bache", reporter="cit-0042"), t, 0),
+        record(report(report_id="b", kind="end", type_="Ruido", reporter="cit-12345"), t, 1),
+        record(report(report_id="c", kind="new", type_="X", reporter="cit-0000"), t, 2),
+        record(report(report_id="d", kind="NEW", type_="X", reporter="cit-1"), t, 3),
+        record(report(report_id="e", kind="new", type_=None, reporter="cit-1"), t, 4),
+        record(report(report_id="f", kind="new", type_="X", reporter="cit-1a"), t, 5),
+        record(report(report_id="g", kind="end", type_="X", reporter=None), t, 6),
+    ]
+    folder = write_tables_dir(f"{workdir}/t", rows)
+    got = {r["report_id"]: tuple(r)[1:] for r in reports.derive_report_labels(spark, folder).collect()}
+    assert got == {
+        "a": ("Reporte de Bache", "Ciudadano 42 reporta Bache", "open", "cit-0042"),
+        "b": ("Cierre de Ruido", "Ciudadano 12345 indica fin de Ruido", "ended", "cit-12345"),
+        "c": ("Reporte de X", "Ciudadano 0 reporta X", "open", "cit-0000"),
+    }
