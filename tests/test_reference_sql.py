@@ -3,7 +3,7 @@
 import pytest
 
 from civicpulse.plans import (
-    decisions, decisions_sql, incidents, incidents_sql, payloads, reports,
+    decision_logs, decision_logs_sql, decisions, decisions_sql, incidents, incidents_sql, payloads, reports,
     reports_sql, stream_log, stream_log_sql, zones, zones_sql,
 )
 from tests.compare import assert_same
@@ -79,6 +79,7 @@ EXTRA_CASES = {
     "zone_assignment_repair": (zones.zone_assignment_repair, zones_sql.ZONE_ASSIGNMENT_REPAIR_SQL),
     "duplicate_inflated_consensus": (decisions.duplicate_inflated_consensus,
                                      decisions_sql.DUPLICATE_INFLATED_CONSENSUS_SQL),
+    "replayed_batch_files": (decision_logs.replayed_batch_files, decision_logs_sql.REPLAYED_BATCH_FILES_SQL),
 }
 
 
