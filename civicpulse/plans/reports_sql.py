@@ -182,3 +182,7 @@ SELECT field, normal_form, count(*) AS spellings, sum(n) AS reports FROM (
     UNION ALL SELECT 'type', "type" FROM reports WHERE report_present)
   WHERE raw IS NOT NULL GROUP BY field, raw)
 GROUP BY field, normal_form HAVING count(*) >= 2""")
+
+# The topic read as a stream returns every stored record once, unchanged.
+SOURCE_REPORT_STREAM_SQL = """
+SELECT key, value, topic, "partition", "offset", "timestamp" FROM report_messages"""

@@ -89,6 +89,9 @@ def test_topic_stream_reads_every_record_once(spark, workdir):
                                             checkpoint_dir=f"{workdir}/ckpt")
     stored = spark.read.parquet(f"{folder}/report_messages.parquet").select(*streams.RAW_COLUMNS)
     assert streamed.exceptAll(stored).count() == 0 and stored.exceptAll(streamed).count() == 0
+    from civicpulse.plans.reports_sql import SOURCE_REPORT_STREAM_SQL
+    from tests.compare import assert_same
+    assert_same(streamed, SOURCE_REPORT_STREAM_SQL, folder)
 
 
 def test_report_labels_from_citizen_numbers(spark, workdir):
