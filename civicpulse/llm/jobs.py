@@ -9,7 +9,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicpulse.llm import bpe, language, quality, sampling, simhash, text_rules, toxicity
+from civicpulse.llm import (
+    bpe, cover_tree, language, licences, mixing, quality, sampling, simhash, text_rules, toxicity, warc,
+)
+from civicpulse.plans.scratch import checkpointed, scratch_dir
 from civicpulse.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -94,3 +97,49 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (docs.select("doc_id", toxicity.toxicity_probabilities(docs, model).alias("found"))
             .select("doc_id", (F.col("found.toxic") >= LEAST_TOXICITY).alias("toxic"), F.col("found.toxic").alias("score"),
                     F.col("found.insult").alias("insult"), F.col("found.contempt").alias("contempt")))
+
+
+def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence phrases and sentences found in each document."""
+    found = licences.find_licences(documents(spark, tables_dir))
+    base = F.filter("places", lambda p: p["phrase"])
+    starts = F.transform("base", lambda p: p["start"].cast("long"))
+
+    def labels(places: str):
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda p: p["label"]))), ",")
+
+    return (found.withColumn("base", base)
+            .select("doc_id", F.col("n_words").cast("long").alias("n_words"), F.size("base").cast("long").alias("n_base"),
+                    F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+                    labels("base").alias("base_labels"), labels("places").alias("labels"),
+                    F.coalesce(F.array_max(F.transform("places", lambda p: p["agreement"])), F.lit(0.0)).alias("score")))
+
+
+SOURCE_WEIGHTS = (3, 1, 2)
+MIX_SHARE = 1.5
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document a mix takes that holds one and a half times all words."""
+    return mixing.mix_sources(documents(spark, tables_dir), SOURCE_WEIGHTS, MIX_SHARE)
+
+
+WARC_SPLIT_BYTES = 4 << 20
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages to WARC archives in the checkpoint folder and list the records read back from them."""
+    folder = scratch_dir(spark, "warc")
+    archives = checkpointed(warc.write_archives(read_table(spark, tables_dir, "pages"), folder))
+    return warc.read_archives(archives, WARC_SPLIT_BYTES).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+LEAST_COSINE = 0.95
+
+
+def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many near-equal vectors each embedding has, and whether it is the one of its group to keep."""
+    found = cover_tree.similar_vectors(read_table(spark, tables_dir, "embeddings"), cosine=LEAST_COSINE)
+    return found.select("vec_id", "n_links", F.col("component").alias("component_id"),
+                        (F.col("component") == F.col("vec_id")).alias("kept"))
