@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Encoded pieces and checked pairs that a task remembers before it starts afresh.
-REMEMBERED = 300_000
-REMEMBERED_PAIRS = 1_000_000
+REMEMBERED = 100_000
+REMEMBERED_PAIRS = 250_000
 
 
 class BytePairEncoder(dict):
@@ -36,7 +36,7 @@ class BytePairEncoder(dict):
     def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN):
         super().__init__()
         self.ranks, self.pieces = ranks, regex.compile(pattern).findall
-        self.tokens = {rank: token for token, rank in ranks.items()}
+        self.tokens = tokens_by_rank(ranks)
         self.compatible: dict[int, bool] = {}
         self.older: dict[str, bytes] = {}
         self.widest = max(map(len, ranks), default=1)
@@ -111,8 +111,14 @@ class BytePairEncoder(dict):
             self.clear()
         return b"".join(map(self.__getitem__, self.pieces(text)))
 
-    def decode(self, packed: bytes) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(packed, "<u4").tolist()))
+
+def tokens_by_rank(ranks: dict[bytes, int]) -> dict[int, bytes]:
+    return {rank: token for token, rank in ranks.items()}
+
+
+def decode_ids(packed: bytes, tokens: dict[int, bytes]) -> bytes:
+    """The bytes that packed token ids stand for."""
+    return b"".join(map(tokens.__getitem__, np.frombuffer(packed, "<u4").tolist()))
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -157,8 +163,8 @@ class BpeTokenizer:
 
         @F.arrow_udf("binary")
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoder = _encoder(shared)
+            tokens = tokens_by_rank(shared.value[1])
             for ids in batches:
-                yield pa.array([encoder.decode(x.as_py() or b"") for x in ids], pa.binary())
+                yield pa.array([decode_ids(x.as_py() or b"", tokens) for x in ids], pa.binary())
 
         return decode(packed)
