@@ -26,6 +26,8 @@ MOST_COPIES = 2
 # Expected copies fall by this factor for each doubling of a document's length.
 LENGTH_FACTOR = 0.97
 BUCKET_ROWS = 50_000
+# Above any logarithm of odds that a random number can have.
+NO_CHANCE = 1_000.0
 SALTS = 16
 
 
@@ -90,8 +92,9 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], share: float, key: st
     random = (F.xxhash64(F.lit(seed), "id").bitwiseAND(F.lit((1 << 52) - 1)) + 0.5) / (1 << 52)
     certain = F.floor(F.col("copies") + 1e-9)
     chance = F.greatest(F.col("copies") - certain, F.lit(0.0))
-    # The logarithm of the odds ratio: rows without a chance come last.
-    rank = F.when(chance > 0, F.log(random / (1 - random)) - F.log(chance / (1 - chance))).otherwise(F.lit(1e9))
+    # The logarithm of the odds ratio: rows without a chance come last, spread like the others.
+    odds = F.log(random / (1 - random))
+    rank = F.when(chance > 0, odds - F.log(chance / (1 - chance))).otherwise(odds + NO_CHANCE)
     parts = F.greatest(F.lit(32.0), F.col("source_rows") / BUCKET_ROWS)
     rows = (rows.withColumns({"certain": certain, "rank": rank})
             .withColumn("bucket", F.floor(F.col("rank") * parts)))
@@ -106,7 +109,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], share: float, key: st
     within = Window.partitionBy("source", "bucket").orderBy("rank", "id", "size").rowsBetween(Window.unboundedPreceding, -1)
     before = F.col("before") + F.coalesce(F.sum("size").over(within), F.lit(0))
     # A document is taken if that brings the source's words nearer to the target.
-    chosen = (before + F.col("size") / 2 <= F.col("target") - F.col("sure")) & (F.col("rank") < 1e9)
+    chosen = (before + F.col("size") / 2 <= F.col("target") - F.col("sure")) & (F.col("rank") < NO_CHANCE / 2)
     copies = F.col("certain") + chosen.cast("int")
     return rows.select(F.col("id").alias(key), "size", F.col("source_words").cast("long").alias("source_size"), "target",
                        copies.cast("int").alias("copies"), (copies * F.col("size")).cast("long").alias("taken"))
