@@ -168,3 +168,17 @@ class BpeTokenizer:
                 yield pa.array([decode_ids(x.as_py() or b"", tokens) for x in ids], pa.binary())
 
         return decode(packed)
+
+    def round_trip(self, text: str | Column) -> Column:
+        """A struct of each text's packed ``ids`` and the bytes ``decoded`` from them, in one pass."""
+        shared = self._shared
+
+        @F.arrow_udf("ids binary, decoded binary")
+        def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            encoder = _encoder(shared)
+            for texts in batches:
+                ids = [encoder.encode(text.as_py() or "") for text in texts]
+                yield pa.StructArray.from_arrays(
+                    [pa.array(ids, pa.binary()), pa.array([decode_ids(x, encoder.tokens) for x in ids], pa.binary())], ["ids", "decoded"])
+
+        return both(text)

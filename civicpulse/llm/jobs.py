@@ -42,10 +42,10 @@ def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | N
     """Token count and digests of each document's token ids and of the text decoded from them."""
     ranks = bpe.read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
     tokenizer = bpe.BpeTokenizer(spark, ranks)
-    encoded = documents(spark, tables_dir).select("doc_id", tokenizer.encoded("text").alias("ids"))
+    encoded = documents(spark, tables_dir).select("doc_id", tokenizer.round_trip("text").alias("both")).select("doc_id", "both.*")
     return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("ids", 256).alias("ids_sha256"),
-                          F.sha2(tokenizer.decoded("ids"), 256).alias("decoded_sha256"))
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def document_rules(spark: SparkSession, tables_dir: str) -> DataFrame:

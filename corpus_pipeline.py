@@ -44,10 +44,10 @@ def token_ids(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
     """Each document's token ids as packed unsigned 32-bit integers, with proof that they decode to its text."""
     ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], jobs.RANK_FILE))
     tokenizer = bpe.BpeTokenizer(spark, ranks)
-    encoded = docs.withColumn("token_ids", tokenizer.encoded("text"))
-    same = tokenizer.decoded("token_ids") == F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    return encoded.select("doc_id", "lang", "source", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
-                          same.alias("decodes"), "token_ids")
+    encoded = docs.select("doc_id", "lang", "source", "text", tokenizer.round_trip("text").alias("both"))
+    same = F.col("both.decoded") == F.coalesce(F.col("text"), F.lit("")).cast("binary")
+    return encoded.select("doc_id", "lang", "source", (F.octet_length("both.ids") / 4).cast("long").alias("n_tokens"),
+                          same.alias("decodes"), F.col("both.ids").alias("token_ids"))
 
 
 STAGES = [

@@ -63,6 +63,7 @@ def test_token_ids_equal_those_of_merging(spark):
     for number, ids, text in docs.select("doc_id", "ids", tokenizer.decoded("ids")).collect():
         assert np.frombuffer(ids, "<u4").tolist() == reference.encode_ordinary(texts[number] or "")
         assert bytes(text).decode() == (texts[number] or "")
+    assert docs.where(tokenizer.round_trip("text")["ids"] != F.col("ids")).isEmpty()
 
 
 def _fingerprint(text):
