@@ -11,7 +11,7 @@ from civicpulse.settings import LOCAL_OFFSET_TEXT
 ISO_DATETIME_PATTERN = (
     r"^(\d{4}-\d{2}-\d{2})"
     r"(?:[T ](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d{1,9}))?)?)?"
-    r"(Z|[+-]\d{2}:\d{2})?$"
+    r"(Z|[+-]\d{2}:\d{2})?\z"
 )
 _CANONICAL_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"
 
@@ -75,7 +75,7 @@ def report_struct_is_empty(report: Column) -> Column:
     return report.isNull() | all_null
 
 
-CITIZEN_ID_PATTERN = r"^cit-(\d+)$"
+CITIZEN_ID_PATTERN = r"^cit-(\d+)\z"
 
 
 def citizen_number(reporter_id: Column) -> Column:

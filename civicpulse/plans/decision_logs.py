@@ -119,9 +119,17 @@ def upsert_current(spark: SparkSession, log_rows: DataFrame, table_dir: str, ver
     return spark.read.parquet(f"{table_dir}/v={version}")
 
 
+def _next_version(spark: SparkSession, table_dir: str) -> int:
+    """One more than the latest snapshot that was written to its end, or 0."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    files = hadoop.Path(table_dir).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    done = files.globStatus(hadoop.Path(f"{table_dir}/v=*/_SUCCESS")) or []
+    return 1 + max((int(s.getPath().getParent().getName()[2:]) for s in done), default=-1)
+
+
 def decision_log_current_table(spark: SparkSession, tables_dir: str, table_dir: str) -> DataFrame:
-    """Upserts every stored log row into a fresh current table and returns it."""
-    table = upsert_current(spark, decision_csv_read(spark, tables_dir), table_dir, 0)
+    """Merges every stored log row into the current table, which may hold earlier rows, and returns it."""
+    table = upsert_current(spark, decision_csv_read(spark, tables_dir), table_dir, _next_version(spark, table_dir))
     return table.drop("file_path", "line_no")
 
 

@@ -146,14 +146,16 @@ def duplicate_inflated_consensus(spark: SparkSession, tables_dir: str) -> DataFr
 
     A cell reaches consensus with two new records, but those can be one report
     delivered twice (producer retries, replayed dumps). Listed: consensus cells
-    whose new rows carry fewer than two distinct non-null report ids, with
+    whose new rows all carry the same report id, at least twice, with
     ``new_count`` and ``distinct_reports``.
     """
     rows = _new_rows_of_consensus(spark, tables_dir, ["report_id"])
     per_cell = rows.groupBy(*KEY_COLS).agg(
         F.first("new_count").alias("new_count"),
-        F.countDistinct("report_id").alias("distinct_reports"))
-    return per_cell.where(F.col("distinct_reports") < 2)
+        F.countDistinct("report_id").alias("distinct_reports"),
+        F.count("report_id").alias("named"), F.count(F.lit(1)).alias("rows"))
+    repeated = (F.col("distinct_reports") == 1) & (F.col("named") >= 2) & (F.col("named") == F.col("rows"))
+    return per_cell.where(repeated).drop("named", "rows")
 
 
 def event_id_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -117,4 +117,4 @@ DUPLICATE_INFLATED_CONSENSUS_SQL = _q(f""", {_CONSENSUS_NEW_ROWS}
 SELECT w AS window_start, district, neighborhood, "type", max(d_new) AS new_count,
   count(DISTINCT report_id) AS distinct_reports
 FROM consensus_rows GROUP BY w, district, neighborhood, "type"
-HAVING count(DISTINCT report_id) < 2""")
+HAVING count(DISTINCT report_id) = 1 AND count(report_id) >= 2 AND count(report_id) = count(*)""")

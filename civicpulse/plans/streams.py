@@ -5,6 +5,7 @@ from pyspark.sql import types as T
 
 from civicpulse.plans.inputs import REPORT_TABLE
 from civicpulse.plans.scratch import scratch_dir
+from civicpulse.sources.tables import table_path
 from civicpulse.streaming.decision_stream import start_decision_stream
 from civicpulse.streaming.sources import ReportSource, report_stream
 
@@ -13,7 +14,7 @@ RAW_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp"]
 
 def stored_topic(tables_dir: str) -> ReportSource:
     """The stored topic dump as a file-stream source."""
-    return ReportSource(format="parquet", path=tables_dir, path_glob=f"{REPORT_TABLE}.parquet")
+    return ReportSource(format="parquet", path=table_path(tables_dir, REPORT_TABLE))
 
 
 def source_report_stream(spark: SparkSession, tables_dir: str, out_dir: str = None,
@@ -40,13 +41,14 @@ PROGRESS_SCHEMA = T.StructType([
 
 def stream_trigger(spark: SparkSession, tables_dir: str, trigger_interval: str = "30 seconds") -> DataFrame:
     """Starts the live decision stream on a processing-time trigger, lets it
-    take what is available, stops it, and returns its micro-batch progress."""
+    take all that is available, stops it, and returns its micro-batch progress.
+
+    A failed micro-batch raises; an empty topic gives an empty table."""
     base = scratch_dir(spark, "live-stream")
     q = start_decision_stream(spark, stored_topic(tables_dir), f"{base}/out", f"{base}/ckpt",
                               f"{base}/log", trigger={"processingTime": trigger_interval})
     try:
-        while q.isActive and not any((p.get("numInputRows") or 0) > 0 for p in q.recentProgress):
-            q.awaitTermination(0.5)
+        q.processAllAvailable()
     finally:
         q.stop()
     rows = [(p["batchId"], p.get("numInputRows", 0), p.get("durationMs", {}).get("triggerExecution", 0),

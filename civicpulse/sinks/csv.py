@@ -19,9 +19,9 @@ CSV_OPTIONS = {
 }
 
 # The stream's own log files keep names exactly as they are (no trimming),
-# so reading the log back gives the same cells, including names that carry
-# stray white space.
-LOG_CSV_OPTIONS = dict(CSV_OPTIONS, ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
+# and times to the microsecond, so reading the log back gives the same rows.
+LOG_CSV_OPTIONS = dict(CSV_OPTIONS, timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+                       ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
 
 
 def decision_line(decisions: DataFrame) -> Column:
@@ -47,14 +47,18 @@ def append_decisions(decisions: DataFrame, out_dir: str, single_file: bool = Fal
     write_decisions(decisions, out_dir, "append", single_file)
 
 
-def read_decisions(spark, path: str) -> DataFrame:
-    """Reads decision CSV files back into typed rows (millisecond precision).
+def read_decisions(spark, path: str, options: dict = None, before: str = "") -> DataFrame:
+    """Reads decision CSV files back into typed rows.
+
+    ``options`` are those the files were written with; ``before`` declares columns
+    ahead of the decision's own. Line breaks in quoted names are part of the name.
 
     An unquoted empty field is null and a quoted one (``""``) the empty
     string: the reader's null marker is set to a character the files never
     hold, so only truly empty fields map to null.
     """
     from civicpulse.schemas import DECISION_SCHEMA
-    return (spark.read.schema(DECISION_SCHEMA).option("header", True)
+    schema = before + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in DECISION_SCHEMA.fields)
+    return (spark.read.schema(schema).option("header", True).option("multiLine", True)
             .option("escape", "\\").option("nullValue", "\u0000")
-            .options(**CSV_OPTIONS).csv(path))
+            .options(**(options or CSV_OPTIONS)).csv(path))

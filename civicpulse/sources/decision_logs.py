@@ -11,20 +11,13 @@ from pyspark.sql import functions as F
 
 from civicpulse.schemas import DECISION_CSV_HEADER, DECISION_SCHEMA
 
-# A comma that is followed only by complete fields up to the end of the line,
-# i.e. one that lies outside any quoted field.
-_SEPARATOR = r',(?=(?:[^"\\]|\\.|"(?:[^"\\]|\\.)*")*$)'
-_QUOTED = r'^"((?:[^"\\]|\\.)*)"$'
+# No line holds the null marker, so an empty field is null only where it isn't quoted.
+_LINE_OPTIONS = {"escape": "\\", "nullValue": "\u0000", "emptyValue": "", "mode": "PERMISSIVE",
+                 "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+_LINE_SCHEMA = ", ".join(f"{field.name} string" for field in DECISION_SCHEMA.fields)
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
 
 
-def _field_text(raw):
-    unquoted = F.regexp_replace(F.regexp_extract(raw, _QUOTED, 1), r"\\(.)", "$1")
-    return (F.when(raw.rlike(_QUOTED), unquoted)
-             .when(raw == "", F.lit(None).cast("string"))
-             .otherwise(raw))
-
-
 def _convert(text, data_type):
     name = data_type.simpleString()
     if name == "timestamp":
@@ -47,10 +40,9 @@ def parse_decision_lines(lines: DataFrame) -> DataFrame:
         "file_path",
         F.regexp_extract("file_path", r"^(.*)/", 1).alias("run"),
         "file_modified", "line_no",
-        F.split(F.col("value"), _SEPARATOR).alias("raw"),
+        F.from_csv(F.col("value"), _LINE_SCHEMA, _LINE_OPTIONS).alias("raw"),
     )
     cols = []
-    for i, field in enumerate(DECISION_SCHEMA.fields):
-        text = _field_text(F.get(F.col("raw"), i))
-        cols.append(_convert(text, field.dataType).alias(field.name))
+    for field in DECISION_SCHEMA.fields:
+        cols.append(_convert(F.col("raw")[field.name], field.dataType).alias(field.name))
     return split.select("file_path", "run", "file_modified", "line_no", *cols)

@@ -38,8 +38,13 @@ def zone_data_lines(lines: DataFrame) -> DataFrame:
     return lines.where(~(is_blank | is_header | too_short)).select("file_name", "line_no", "value")
 
 
+# A plain decimal number; casting alone would also take NaN, Infinity and 1d.
+_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
+
+
 def _bound(fields, i):
-    return trim_controls(fields[i]).try_cast("double")
+    text = trim_controls(fields[i])
+    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
 
 
 def load_zone_catalog(lines: DataFrame, require_rows: bool = True) -> DataFrame:

@@ -15,9 +15,8 @@ Between physical batches it carries, as Parquet under ``state_dir``:
 * ``meta``   the next batch id, last interval and the last two running maxima
   of event time, which fix the next watermarks.
 
-Every physical batch ``n`` reads state ``v=n-1``, writes its CSV rows under
-``batch_id=<b>`` folders (dynamic overwrite, so a rerun replaces its own
-output), writes the records it drops as late to a side table, posts the
+Every physical batch ``n`` reads state ``v=n-1``, writes its CSV rows, with the
+batch id as first column, into the folder ``v=n`` (a rerun replaces it), writes the records it drops as late to a side table, posts the
 payloads, and only then writes state ``v=n``. A batch
 interrupted before Spark commits it is rerun from the same state and records
 and replaces its partial output.
@@ -57,10 +56,11 @@ class CatchUpDecisionSink:
         if batch_id == 0:
             return None, None
         base = f"{self.state_dir}/v={batch_id - 1}"
-        meta = spark.read.parquet(f"{base}/meta").first()
+        meta = spark.read.parquet(f"{base}/meta").withColumns(
+            {name: F.unix_micros(name) for name in ("m_last", "m_prev")}).first()
         if meta is None:
             return None, None
-        carried = R.Carried(meta["next_batch_id"], meta["last_interval"], meta["m_last"], meta["m_prev"])
+        carried = R.Carried(meta["next_batch_id"], meta["last_interval"], _instant(meta["m_last"]), _instant(meta["m_prev"]))
         return carried, spark.read.parquet(f"{base}/cells")
 
     def __call__(self, records: DataFrame, batch_id: int) -> None:
@@ -70,7 +70,8 @@ class CatchUpDecisionSink:
                                 keep=("topic", "partition", "offset")).persist()
         try:
             stats = R.batch_statistics(parsed, carried).persist()
-            last = stats.agg(F.max_by(F.struct("batch_id", "interval", "max_event_ts", "prev_max_event_ts"),
+            last = stats.agg(F.max_by(F.struct("batch_id", "interval", F.unix_micros("max_event_ts").alias("max_event_ts"),
+                                               F.unix_micros("prev_max_event_ts").alias("prev_max_event_ts")),
                                       F.col("interval")).alias("l")).first()["l"]
             if last is None:
                 self._save_state(spark, batch_id, carried, cells)
@@ -78,14 +79,8 @@ class CatchUpDecisionSink:
                 return
             assigned = R.assign_batches(parsed, stats, carried)
             log = R.update_log(assigned, cells).persist()
-            # Each logical batch goes to one writer task, so each folder gets
-            # one file; an explicit partition count keeps adaptive execution
-            # from folding all writers into one task.
-            writers = spark.sparkContext.defaultParallelism
-            (log.repartition(writers, "batch_id").write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("batch_id").option("header", True).options(**csv_sink.LOG_CSV_OPTIONS)
-                .csv(self.output_dir))
+            (log.select("batch_id", *DECISION_COLUMNS).write.mode("overwrite").option("header", True)
+                .options(**csv_sink.LOG_CSV_OPTIONS).csv(f"{self.output_dir}/v={batch_id}"))
             log.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows")) \
                .write.mode("overwrite").parquet(f"{self.log_dir}/batch_rows/v={batch_id}")
             # Records dropped as late go to a side table instead of vanishing.
@@ -101,10 +96,10 @@ class CatchUpDecisionSink:
                 self.after_output(batch_id)
             threshold = None
             if last["prev_max_event_ts"] is not None:
-                threshold = last["prev_max_event_ts"] - _delay()
+                threshold = _instant(last["prev_max_event_ts"] - WATERMARK_MICROS)
             new_cells = R.cell_state(assigned, cells, evict_before=threshold)
-            new_carried = R.Carried(last["batch_id"] + 1, last["interval"], last["max_event_ts"],
-                                    last["prev_max_event_ts"])
+            new_carried = R.Carried(last["batch_id"] + 1, last["interval"], _instant(last["max_event_ts"]),
+                                    _instant(last["prev_max_event_ts"]))
             self._save_state(spark, batch_id, new_carried, new_cells)
             log.unpersist()
             stats.unpersist()
@@ -127,8 +122,16 @@ _CELL_STATE_SCHEMA = ("window_start timestamp, district string, neighborhood str
                       "b_lon_sum double, b_lon_n long")
 
 
-def _delay():
-    return datetime.timedelta(microseconds=WATERMARK_MICROS)
+def _instant(micros: int | None) -> datetime.datetime | None:
+    """An instant that does not depend on the local zone or its clock changes."""
+    if micros is None:
+        return None
+    return datetime.datetime(1970, 1, 1, tzinfo=datetime.timezone.utc) + datetime.timedelta(microseconds=micros)
+
+
+def read_catchup_output(spark, output_dir: str) -> DataFrame:
+    """All decision rows the catch-up stream wrote, with the ``batch_id`` of the live log."""
+    return csv_sink.read_decisions(spark, f"{output_dir}/v=*", csv_sink.LOG_CSV_OPTIONS, before="batch_id bigint, ")
 
 
 def start_catchup_stream(spark, source: ReportSource, output_dir: str, checkpoint_dir: str,

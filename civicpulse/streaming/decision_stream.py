@@ -93,7 +93,7 @@ def start_decision_stream(spark: SparkSession, source: ReportSource, output_dir:
 
 def read_decision_output(spark: SparkSession, output_dir: str) -> DataFrame:
     """All rows the stream wrote, with the ``batch_id`` of their folder."""
-    rows = csv_sink.read_decisions(spark, f"{output_dir}/batch_id=*")
+    rows = csv_sink.read_decisions(spark, f"{output_dir}/batch_id=*", csv_sink.LOG_CSV_OPTIONS)
     return rows.withColumn("batch_id", F.regexp_extract(F.col("_metadata.file_path"), r"batch_id=(\d+)", 1)
                            .cast("bigint"))
 

@@ -4,7 +4,7 @@ import datetime as dt
 import os
 
 from civicpulse.plans.stream_log import decision_update_log, stream_late_data, stream_watermark
-from civicpulse.streaming.catchup import start_catchup_stream
+from civicpulse.streaming.catchup import read_catchup_output, start_catchup_stream
 from civicpulse.streaming.decision_stream import (
     read_batch_rows, read_decision_output, start_decision_stream,
 )
@@ -84,7 +84,7 @@ def test_catchup_matches_live_log_in_one_physical_batch(spark, workdir):
     source = ReportSource(format="parquet", path=f"{workdir}/in")
     q = start_catchup_stream(spark, source, f"{workdir}/out", f"{workdir}/ckpt", f"{workdir}/log")
     q.awaitTermination()
-    assert _summary(read_decision_output(spark, f"{workdir}/out")) == EXPECTED
+    assert _summary(read_catchup_output(spark, f"{workdir}/out")) == EXPECTED
 
 
 def test_catchup_resumes_after_failure_before_commit(spark, workdir):
@@ -111,7 +111,7 @@ def test_catchup_resumes_after_failure_before_commit(spark, workdir):
     except Exception:
         pass
     start_catchup_stream(*args).awaitTermination()
-    out = read_decision_output(spark, f"{workdir}/out")
+    out = read_catchup_output(spark, f"{workdir}/out")
     assert _summary(out) == EXPECTED
     assert out.count() == len(EXPECTED)
 
@@ -148,7 +148,7 @@ def test_catchup_keeps_records_of_intervals_already_covered(spark, workdir):
     write_batches(f"{workdir}/in", [batches[0] + batches[1], batches[2] + late_broker])
     source = ReportSource(format="parquet", path=f"{workdir}/in", max_per_trigger=1)
     start_catchup_stream(spark, source, f"{workdir}/out", f"{workdir}/ckpt", f"{workdir}/log").awaitTermination()
-    got = _summary(read_decision_output(spark, f"{workdir}/out"))
+    got = _summary(read_catchup_output(spark, f"{workdir}/out"))
     assert (2, "H", 1, 0, "unattended") in got
     assert {g for g in got if g[1] != "H"} == {e for e in EXPECTED if e[0] <= 2}
     late = spark.read.parquet(f"{workdir}/log/late")
