@@ -24,6 +24,8 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from civicpulse.llm.batches import bound_text_batches
+
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Encoded pieces and checked pairs that a task remembers before it starts afresh.
 REMEMBERED = 100_000
@@ -142,6 +144,7 @@ class BpeTokenizer:
     """Encoding and decoding as columns, for one rank table."""
 
     def __init__(self, spark, ranks: dict[bytes, int], pattern: str = PATTERN):
+        bound_text_batches(spark)
         identity = hash((pattern, *sorted(ranks.items(), key=lambda item: item[1])))
         self._shared = spark.sparkContext.broadcast((identity, ranks, pattern))
 

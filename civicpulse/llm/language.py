@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civicpulse.llm.batches import bound_text_batches
 from civicpulse.llm.byte_text import TextBlock, mixed, text_blocks
 
 SLOT_BITS = 12
@@ -120,6 +121,7 @@ def train_language_model(labelled: DataFrame, text: str = "text", language: str
 
     Rows without a language, or without text, teach nothing. None if no row is left.
     """
+    bound_text_batches(labelled.sparkSession)
     labelled = labelled.where(F.col(language).isNotNull() & (F.length(text) > 0)).select(key, text, language)
     counts = labelled.groupBy(language).count().orderBy(F.desc("count"), language).limit(MOST_LANGUAGES).collect()
     if not counts:
@@ -145,6 +147,7 @@ def has_letter(text: str | None) -> bool:
 
 def predicted_language(frame: DataFrame, model: LanguageModel | None, text: str | Column = "text") -> Column:
     """A struct of ``language`` and ``score`` (0 to 1); texts that are null or without a letter are ``und`` with 0."""
+    bound_text_batches(frame.sparkSession)
     shared = frame.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("language string, score double")

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civicpulse.llm.batches import bound_text_batches
 from civicpulse.llm.byte_text import WHITESPACE, classes, mixed, text_blocks
 from civicpulse.llm.linear import SparseLogistic, fit_ftrl
 from civicpulse.llm.sampling import about
@@ -65,6 +66,7 @@ def train_quality_model(labelled: DataFrame, text: str = "text", label: str = "l
     Features are computed where the texts lie; only feature numbers of the bounded sample
     reach the driver. Without any labelled row every text gets probability 0.5.
     """
+    bound_text_batches(labelled.sparkSession)
     sample = about(labelled.where(F.col(label).isNotNull()).select(key, text, label), key, training_rows)
 
     def featurise(batches):
@@ -80,6 +82,7 @@ def train_quality_model(labelled: DataFrame, text: str = "text", label: str = "l
 
 def quality_probability(frame: DataFrame, model: SparseLogistic, text: str | Column = "text") -> Column:
     """The probability that a text is of good quality, as a column of ``frame``."""
+    bound_text_batches(frame.sparkSession)
     shared = frame.sparkSession.sparkContext.broadcast(model)
     bits = len(model.weights).bit_length() - 1
 

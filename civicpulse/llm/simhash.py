@@ -24,6 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civicpulse.llm.batches import bound_text_batches
 from civicpulse.llm.components import components
 from civicpulse.plans.scratch import checkpointed
 
@@ -150,6 +151,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     Rows with equal keys each get a row; a null key takes part in no comparison and has a
     null component.
     """
+    bound_text_batches(docs.sparkSession)
     marked = checkpointed(docs.select(F.col(key).alias("id"), fingerprint(text, words, seed).alias("print")))
     classes = marked.groupBy("print").agg(F.min("id").alias("least"))
     found = components(fingerprint_links(classes.where("least is not null").select(F.col("least").alias("id"), "print"), radius))

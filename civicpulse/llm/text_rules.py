@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicpulse.llm import perplexity
+from civicpulse.llm.batches import bound_text_batches
 from civicpulse.llm.byte_text import WHITESPACE, TextBlock, classes, combined, mixed, sums_between, text_blocks
 
 LEAST_WORDS = 20
@@ -65,6 +66,7 @@ def rule_columns(docs: DataFrame, text: str | Column = "text", language: str = "
 
     The n-gram model and the bands come from all of ``docs``, in two passes over its texts.
     """
+    bound_text_batches(docs.sparkSession)
     text = F.col(text) if isinstance(text, str) else text
     source = docs.select(text.alias("text"), F.col(language).alias("language"))
     model = docs.sparkSession.sparkContext.broadcast(perplexity.train_ngram_model(source))

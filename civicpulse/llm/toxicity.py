@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civicpulse.llm.batches import bound_text_batches
 from civicpulse.llm.byte_text import TextBlock, classes, text_blocks
 from civicpulse.llm.linear import SparseLogistic, fit_ftrl
 from civicpulse.llm.quality import distinct_features
@@ -95,6 +96,7 @@ def chain_probabilities(blocks: Iterator[tuple[np.ndarray, np.ndarray, int]], mo
 def train_toxicity_model(labelled: DataFrame, categories: Sequence[str], text: str = "text", key: str = "doc_id",
                          training_rows: int = TRAINING_ROWS, bits: int = FEATURE_BITS) -> ToxicityModel:
     """Fit the chain on about ``training_rows`` rows; ``categories`` name 0/1 columns, rows with a null in one are left out."""
+    bound_text_batches(labelled.sparkSession)
     for name in categories:
         labelled = labelled.where(F.col(name).isNotNull())
     sample = about(labelled.select(key, text, *categories), key, training_rows)
@@ -114,6 +116,7 @@ def train_toxicity_model(labelled: DataFrame, categories: Sequence[str], text: s
 
 def toxicity_probabilities(frame: DataFrame, model: ToxicityModel, text: str | Column = "text") -> Column:
     """A struct with the probability of each category, as a column of ``frame``."""
+    bound_text_batches(frame.sparkSession)
     shared = frame.sparkSession.sparkContext.broadcast(model)
     bits = (len(model.links[0].weights) - LEVELS * len(model.links)).bit_length() - 1
     names = model.categories
