@@ -92,53 +92,52 @@ def hot_cells_topk(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFra
         "day", "rank", *KEY_COLS, "reports", "new_count", "end_count")
 
 
-def _new_rows_of_consensus(spark, tables_dir, fields):
-    """New-kind rows of cells labelled consensus_new, with the cell's new_count.
+def _is(kind: str):
+    return F.col("report_kind") == kind
 
-    The cell totals come from a window partitioned by cell over the same rows,
-    so the reports are parsed once and shuffled once, with no join; a cell
-    spans ten minutes, which bounds each window partition.
-    """
+
+def _consensus_cells(rows, **measures):
+    """One row per consensus_new cell with its new_count and ``measures``, in one map-side combined aggregate."""
+    cells = rows.groupBy(*KEY_COLS).agg(
+        F.count_if(_is("new")).alias("new_count"), F.count_if(_is("end")).alias("end_count"),
+        *[measure.alias(name) for name, measure in measures.items()])
+    return cells.where((F.col("end_count") == 0) & (F.col("new_count") >= 2)).drop("end_count")
+
+
+def _cell_rows(spark, tables_dir, *fields):
+    """Reports with their cell, reading only the fields named besides the cell's own."""
     base = ["report_kind", "district", "neighborhood", "type", "reported_at"]
-    wanted = base + [f for f in fields if f not in base and f != "event_ts"]
-    rows = C.with_window(reports(spark, tables_dir, fields=wanted, keep=()))
-    cell = Window.partitionBy(*KEY_COLS)
-    with_totals = (rows
-                   .withColumn("new_count", F.sum(F.when(F.col("report_kind") == "new", 1).otherwise(0)).over(cell))
-                   .withColumn("end_count", F.sum(F.when(F.col("report_kind") == "end", 1).otherwise(0)).over(cell)))
-    consensus = with_totals.where((F.col("end_count") == 0) & (F.col("new_count") >= 2)
-                                  & (F.col("report_kind") == "new"))
-    return consensus.select(*KEY_COLS, F.col("new_count").cast("bigint").alias("new_count"),
-                            *[c for c in fields if c not in KEY_COLS])
+    return C.with_window(reports(spark, tables_dir, fields=[*base, *fields], keep=()))
 
 
 def consensus_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seconds from the first to the second new report of each consensus cell.
 
-    Only the two earliest new rows of each cell are kept (a ranked group
-    limit), then one small aggregate takes their times.
+    Reports are counted per cell and event time first, so the window that finds a
+    cell's first time runs over distinct times, not over all reports.
     """
-    rows = _new_rows_of_consensus(spark, tables_dir, ["event_ts"])
-    order = Window.partitionBy(*KEY_COLS).orderBy("event_ts")
-    two = rows.withColumn("rn", F.row_number().over(order)).where(F.col("rn") <= 2)
-    out = two.groupBy(*KEY_COLS).agg(F.min("event_ts").alias("first_new_ts"),
-                                     F.max("event_ts").alias("second_new_ts"))
+    times = _cell_rows(spark, tables_dir).groupBy(*KEY_COLS, "event_ts").agg(
+        F.count_if(_is("new")).alias("news"), F.count_if(_is("end")).alias("ends"))
+    first = F.min(F.when(F.col("news") > 0, F.col("event_ts"))).over(Window.partitionBy(*KEY_COLS))
+    is_second = (F.col("news") >= 2) | ((F.col("news") == 1) & (F.col("event_ts") > F.col("first_new_ts")))
+    cells = times.withColumn("first_new_ts", first).groupBy(*KEY_COLS).agg(
+        F.min("first_new_ts").alias("first_new_ts"),
+        F.min(F.when(is_second, F.col("event_ts"))).alias("second_new_ts"),
+        F.sum("news").alias("news"), F.sum("ends").alias("ends"))
+    out = cells.where((F.col("ends") == 0) & (F.col("news") >= 2)).drop("news", "ends")
     return out.withColumn("seconds_to_consensus",
                           seconds_between(F.col("second_new_ts"), F.col("first_new_ts")))
 
 
 def self_consensus_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Consensus decisions whose new reports all come from one citizen."""
-    rows = _new_rows_of_consensus(spark, tables_dir, ["reporter", "report_id"])
-    rid = F.col("reporter.id")
-    per_cell = rows.groupBy(*KEY_COLS).agg(
-        F.first("new_count").alias("new_count"),
-        F.min(rid).alias("lo"), F.max(rid).alias("hi"),
-        F.count_if(rid.isNull()).alias("nulls"),
-        F.countDistinct("report_id").alias("distinct_reports"),
-    )
-    single = per_cell.where((F.col("nulls") == 0) & (F.col("lo") == F.col("hi")))
-    return single.select(*KEY_COLS, F.col("lo").alias("reporter_id"), "new_count", "distinct_reports")
+    citizen = F.when(_is("new"), F.col("reporter.id"))
+    cells = _consensus_cells(
+        _cell_rows(spark, tables_dir, "reporter", "report_id"),
+        reporter_id=F.min(citizen), other=F.max(citizen), named=F.count(citizen),
+        distinct_reports=F.countDistinct(F.when(_is("new"), F.col("report_id"))))
+    single = cells.where((F.col("named") == F.col("new_count")) & (F.col("reporter_id") == F.col("other")))
+    return single.select(*KEY_COLS, "reporter_id", "new_count", "distinct_reports")
 
 
 def duplicate_inflated_consensus(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -149,13 +148,11 @@ def duplicate_inflated_consensus(spark: SparkSession, tables_dir: str) -> DataFr
     whose new rows all carry the same report id, at least twice, with
     ``new_count`` and ``distinct_reports``.
     """
-    rows = _new_rows_of_consensus(spark, tables_dir, ["report_id"])
-    per_cell = rows.groupBy(*KEY_COLS).agg(
-        F.first("new_count").alias("new_count"),
-        F.countDistinct("report_id").alias("distinct_reports"),
-        F.count("report_id").alias("named"), F.count(F.lit(1)).alias("rows"))
-    repeated = (F.col("distinct_reports") == 1) & (F.col("named") >= 2) & (F.col("named") == F.col("rows"))
-    return per_cell.where(repeated).drop("named", "rows")
+    report = F.when(_is("new"), F.col("report_id"))
+    cells = _consensus_cells(_cell_rows(spark, tables_dir, "report_id"),
+                             low=F.min(report), high=F.max(report), named=F.count(report))
+    repeated = cells.where((F.col("low") == F.col("high")) & (F.col("named") == F.col("new_count")))
+    return repeated.select(*KEY_COLS, "new_count", F.lit(1).cast("bigint").alias("distinct_reports"))
 
 
 def event_id_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
