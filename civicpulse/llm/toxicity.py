@@ -6,6 +6,8 @@ before it. In training those come from models that never saw the document (out-o
 so that a later model learns how far an earlier one can be trusted on new texts.
 
 Null and empty texts have no features and get the probabilities of the biases alone.
+A category without a single positive example, as when there are no labels at all, can't be
+learned: its probability is 0 for every text, so nothing counts as toxic.
 """
 
 from __future__ import annotations
@@ -63,6 +65,9 @@ def fit_chain(examples: list[np.ndarray], labels: np.ndarray, categories: Sequen
     width = size + LEVELS * len(categories)
     for link in range(len(categories)):
         target = labels[:, link]
+        if not target.any():
+            links.append(SparseLogistic(np.zeros(width, np.float32), -np.inf))
+            continue
         links.append(fit_ftrl(examples, target, width))
         if link + 1 < len(categories):
             unseen = np.zeros(len(examples))
