@@ -3,6 +3,9 @@
 Each stage is a function of ``(spark, docs, tables_dir)`` and works on what the one before
 it kept. ``run`` applies them to the stored documents, writing every result as Parquet into
 the checkpoint folder, so that a lost executor never costs more than the stage at work.
+
+Documents may share an id or have none, so the first stage numbers the rows it keeps, and
+later ones tell them apart by that number.
 """
 
 import os
@@ -11,13 +14,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicpulse.llm import bpe, jobs, mixing, simhash, text_rules, toxicity
-from civicpulse.plans.scratch import scratch_dir
+from civicpulse.plans.scratch import checkpointed, scratch_dir
 from civicpulse.sources.tables import read_table
 
+ROW = "row_number"
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a distinct number in each row; it only stays the same once the rows are written."""
+    return docs.withColumn(ROW, F.monotonically_increasing_id())
+
+
+def with_row_numbers(docs: DataFrame) -> DataFrame:
+    """``docs`` as they are if an earlier stage has numbered them, else numbered and written."""
+    return docs if ROW in docs.columns else checkpointed(numbered(docs))
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that are too short, repeat themselves or have an unusual perplexity for their language."""
-    return docs.where(text_rules.rule_columns(docs)["kept"])
+    return numbered(docs.where(text_rules.rule_columns(docs)["kept"]))
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -27,16 +42,20 @@ def without_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies; rows that share an id stay together."""
-    groups = simhash.near_duplicate_groups(docs)
-    return docs.join(groups.where("doc_id = component").select("doc_id"), "doc_id", "left_semi")
+    """Keep one row of each group of near copies: that with the smallest id, rows without an id last."""
+    docs = with_row_numbers(docs)
+    groups = simhash.near_duplicate_groups(docs, key=ROW).select(ROW, "component")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)
+    kept = docs.select("doc_id", ROW).join(groups, ROW).groupBy("component").agg(F.min_by(ROW, order).alias(ROW))
+    return docs.join(kept.select(ROW), ROW, "left_semi").select(*docs.columns)
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources reach their target weights."""
-    mix = mixing.mix_sources(docs, jobs.SOURCE_WEIGHTS, jobs.MIX_SHARE)
-    copies = mix.where("copies > 0").select("doc_id", F.sequence(F.lit(1), "copies").alias("mix_copies")).dropDuplicates(["doc_id"])
-    mixed = docs.join(copies, "doc_id").withColumn("mix_copies", F.explode("mix_copies"))
+    docs = with_row_numbers(docs)
+    mix = mixing.mix_sources(docs, jobs.SOURCE_WEIGHTS, jobs.MIX_SHARE, key=ROW)
+    copies = mix.where("copies > 0").select(ROW, F.sequence(F.lit(1), "copies").alias("mix_copies"))
+    mixed = docs.join(copies, ROW).withColumn("mix_copies", F.explode("mix_copies"))
     return mixed.select(*docs.columns)
 
 

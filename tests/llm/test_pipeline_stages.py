@@ -21,3 +21,18 @@ def test_without_toxic_labels_nothing_is_toxic(spark, workdir):
         assert corpus_pipeline.without_toxic(spark, docs, f"{workdir}/{name}").count() == 6
     spark.createDataFrame([], LABELS).write.parquet(f"{workdir}/labels.parquet")
     assert {r["toxic"] for r in jobs.document_toxicity(spark, workdir).collect()} == {False}
+
+
+def test_one_row_stays_of_each_group_of_copies(spark, workdir):
+    rows = [(7, _text(1)), (7, _text(1)), (3, _text(1)), (None, _text(1)), (None, _text(2)), (None, _text(3)), (None, _text(3)), (9, _text(4)), (9, _text(5))]
+    docs = spark.createDataFrame([(i, text, "en", "a") for i, text in rows], DOCS)
+    kept = corpus_pipeline.without_near_copies(spark, docs, workdir)
+    assert sorted(((r["doc_id"] or 0, r["text"]) for r in kept.collect())) == sorted(
+        [(3, _text(1)), (0, _text(2)), (0, _text(3)), (9, _text(4)), (9, _text(5))])
+
+
+def test_the_mix_takes_every_row_by_its_own_number(spark, workdir):
+    # One source alone gets one and a half times its words: each row comes once or twice.
+    docs = spark.createDataFrame([(None if i % 2 else 5, f"{i} " + "w " * 20, "en", "a") for i in range(60)], DOCS)
+    times = corpus_pipeline.source_mix(spark, docs, workdir).groupBy("text").count().collect()
+    assert len(times) == 60 and {r["count"] for r in times} == {1, 2} and sum(r["count"] for r in times) == 90
