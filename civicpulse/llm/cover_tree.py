@@ -9,9 +9,9 @@ vectors, whose cosine is calculated in double precision. No pair above the thres
 
 Equal vectors are compared once. Pairs of parts that the pivots' covering radii rule out are
 never brought together; a part has a bounded number of vectors, however common they are.
+Vectors of different lengths have no cosine, so each length has pivots and parts of its own.
 
-Vectors that are null or zero, hold a null or non-finite component, or differ in length from
-most others link with nothing.
+Vectors that are null or zero, or hold a null or non-finite component link with nothing.
 """
 
 from __future__ import annotations
@@ -141,8 +141,6 @@ def similar_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "embeddi
     rows = rows.select(F.col(key).alias("id"), F.col(vector).alias("vector"))
     plain = (F.size("vector") > 0) & F.forall("vector", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))) \
         & F.exists("vector", lambda v: v != 0)
-    usual = rows.where(plain).groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    plain &= F.size("vector") == (usual["length"] if usual else 0)
     equal = checkpointed(rows.where(plain).groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
 
     if equal.isEmpty():
@@ -158,7 +156,7 @@ def similar_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "embeddi
                 .append_column("covers", pa.array(covers.tolist(), pa.list_(pa.float64()))))
 
     trees = checkpointed(parts.groupBy("part", "sub").applyInArrow(plant, tree))
-    near = F.broadcast(spark.createDataFrame(near, "part int, other int, subs int"))  # MOST_PIVOTS squared rows at most
+    near = F.broadcast(spark.createDataFrame(near, "part int, other int, subs int"))  # MOST_PIVOTS squared rows a length at most
     mine, theirs = F.struct("part", "sub"), F.struct(F.col("other").alias("part"), F.col("other_sub").alias("sub"))
     cells = (trees.join(near, "part").withColumn("other_sub", F.explode(F.sequence(F.lit(0), F.col("subs") - 1)))
              .select(F.least(mine, theirs).alias("low"), F.greatest(mine, theirs).alias("high"), (mine <= theirs).alias("first"),
@@ -208,25 +206,44 @@ def _tree(table: pa.Table) -> tuple:
 
 
 def deal_out(equal: DataFrame, cosine: float) -> tuple[list[tuple[int, int, int]], DataFrame]:
-    """Split vectors into parts of about PART_ROWS around at most MOST_PIVOTS pivots.
+    """Split the vectors of each length into parts of about PART_ROWS around at most MOST_PIVOTS pivots.
 
     Returns the pairs of pivots whose vectors may be similar, with the number of parts of the
     second, and ``equal`` with its pivot ``part`` and the part ``sub`` there.
     """
-    sample = unit_rows(about(equal.select("id", "vector"), "id", PIVOT_SAMPLE).toArrow().sort_by("id")["vector"])
-    if not len(sample):
-        sample = unit_rows(equal.select("vector").limit(1).toArrow()["vector"])
-    pivots = choose_pivots(sample, min(MOST_PIVOTS, ceil(equal.count() / (2 * PART_ROWS))))
+    spark, length = equal.sparkSession, F.size("vector")
+    counts = {r["length"]: r["count"] for r in equal.groupBy(length.alias("length")).count().collect()}
+    pivots, firsts, parts = {}, {}, 0  # a length without pivots is one part
+    for size, count in sorted(counts.items()):
+        if count > 2 * PART_ROWS:
+            sample = about(equal.where(length == size).select("id", "vector"), "id", PIVOT_SAMPLE).toArrow().sort_by("id")["vector"]
+            if len(sample):
+                pivots[size] = choose_pivots(unit_rows(sample), min(MOST_PIVOTS, ceil(count / (2 * PART_ROWS))))
+        firsts[size] = parts
+        parts += len(pivots.get(size, "1"))
 
     @F.arrow_udf("part int, distance double")
     def nearest(vectors: pa.Array) -> pa.Array:
-        apart = distances(unit_rows(vectors), pivots)
-        return pa.StructArray.from_arrays([pa.array(apart.argmin(axis=1).astype(np.int32)), pa.array(apart.min(axis=1))], ["part", "distance"])
+        sizes = vectors.value_lengths().to_numpy()
+        part, distance = np.zeros(len(sizes), np.int32), np.zeros(len(sizes))
+        for size in np.unique(sizes).tolist():
+            at = np.flatnonzero(sizes == size)
+            part[at] = firsts[size]
+            if size in pivots:
+                apart = distances(unit_rows(vectors.take(pa.array(at))), pivots[size])
+                part[at] += apart.argmin(axis=1).astype(np.int32)
+                distance[at] = apart.min(axis=1)
+        return pa.StructArray.from_arrays([pa.array(part), pa.array(distance)], ["part", "distance"])
 
     placed = checkpointed(equal.withColumn("nearest", nearest("vector")).select("id", "copies", "vector", "nearest.*"))
     spread = {r["part"]: (r["radius"], ceil(r["count"] / PART_ROWS)) for r in
               placed.groupBy("part").agg(F.max("distance").alias("radius"), F.count("*").alias("count")).collect()}
-    reach, between = sqrt(max(0.0, 2 - 2 * cosine)) + _ROUNDING, distances(pivots, pivots)
-    near = [(p, q, spread[q][1]) for p in spread for q in spread if p == q or between[p, q] <= spread[p][0] + spread[q][0] + reach]
-    subs = F.element_at(F.create_map(*(F.lit(x) for p, (_, count) in spread.items() for x in (p, count))), F.col("part"))
-    return near, placed.drop("distance").withColumn("sub", F.pmod(F.xxhash64("id"), subs).cast("int"))
+    reach, near = sqrt(max(0.0, 2 - 2 * cosine)) + _ROUNDING, []
+    for size, first in firsts.items():
+        between = distances(pivots[size], pivots[size]) if size in pivots else np.zeros((1, 1))
+        own = [first + k for k in range(len(between)) if first + k in spread]
+        near += [(p, q, spread[q][1]) for p in own for q in own
+                 if p == q or between[p - first, q - first] <= spread[p][0] + spread[q][0] + reach]
+    subs = F.broadcast(spark.createDataFrame([(p, count) for p, (_, count) in spread.items()], "part int, subs int"))
+    return near, (placed.drop("distance").join(subs, "part")
+                  .withColumn("sub", F.pmod(F.xxhash64("id"), F.col("subs")).cast("int")).drop("subs"))

@@ -55,6 +55,20 @@ def test_vector_groups_equal_a_full_comparison(spark, monkeypatch):
                      **{1_000 + i: (0, 1_000 + i) for i in range(len(odd))}}
 
 
+def test_vectors_of_every_length_are_compared(spark, monkeypatch):
+    monkeypatch.setattr(cover_tree, "PART_ROWS", 20)
+    random, rows, expected = np.random.default_rng(6), [], {}
+    for length, count in ((64, 60), (128, 40), (3, 1)):
+        base = random.normal(size=(count, length))
+        for vector in base:
+            at = len(rows)
+            near = vector + random.normal(size=length) * 0.01
+            rows += [(at + k, v.tolist()) for k, v in enumerate((vector, vector, near))]
+            expected |= {at + k: (2, at) for k in range(3)}
+    found = cover_tree.similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), cosine=0.95)
+    assert {r[0]: (r[1], r[2]) for r in found.collect()} == expected
+
+
 def test_components_of_a_chain_a_star_and_repeated_links(spark):
     links = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 140)] + [(5, 4), (7, 7)]
     found = dict(map(tuple, components(spark.createDataFrame(links, "a long, b long")).collect()))
