@@ -2,10 +2,10 @@
 
 Characters are folded into 32 symbols: the letters a to z in either case, white space,
 digits, sentence punctuation, other ASCII signs, and two kinds of non-ASCII bytes. Spark
-counts all sequences of four symbols over all texts; there are at most 2^20 of them, so the
-counts, and the modified Kneser-Ney model made of them, stay small however large the
-corpus grows. The model is kept as sorted arrays of packed sequences with their
-probabilities and is searched by bisection.
+counts all sequences of four symbols over all texts, very common texts once; there are at
+most 2^20 of them, so the counts, and the modified Kneser-Ney model made of them, stay small
+however large the corpus grows. The model is kept as sorted arrays of packed sequences with
+their probabilities and is searched by bisection.
 """
 
 from __future__ import annotations
@@ -23,6 +23,17 @@ ORDER = 4
 SYMBOL_BITS = 5
 SYMBOLS = 1 << SYMBOL_BITS
 
+# Each side of a band is at least so wide, as a difference of log perplexities: ten times the
+# distance from median to quartile that is usual for prose in one language.
+LEAST_WIDTH = 0.15
+# Distinct texts up to which a language says nothing of its own, and beyond these, the number
+# at which its own band counts half.
+FEW_TEXTS = 20
+HALF_TEXTS = 100
+
+# A text with more than this share of all rows would be learned by heart from its copies.
+COMMON_SHARE = 0.001
+
 
 def _symbols() -> np.ndarray:
     table = np.full(256, 29, np.uint32)
@@ -142,9 +153,17 @@ def kneser_ney(keys: np.ndarray, counts: np.ndarray) -> NgramModel:
     return model
 
 
+def with_common_texts_once(docs: DataFrame, text: str = "text") -> DataFrame:
+    """The texts of ``docs``, but only one copy of each that holds over COMMON_SHARE of the rows."""
+    key, least = F.xxhash64(text), max(1, int(docs.count() * COMMON_SHARE))
+    common = [r["key"] for r in docs.groupBy(key.alias("key")).count().where(F.col("count") > least).collect()]
+    once = docs.where(key.isin(common)).groupBy(key).agg(F.first(text).alias(text)).select(text)
+    return docs.where(~key.isin(common)).select(text).unionAll(once) if common else docs.select(text)
+
+
 def train_ngram_model(docs: DataFrame, text: str = "text") -> NgramModel:
-    """Count all of ``docs`` with Spark and build the model from the at most 2^20 counts."""
-    rows = sequence_counts(docs, text).toArrow()
+    """Count the texts of ``docs`` with Spark and build the model from the at most 2^20 counts."""
+    rows = sequence_counts(with_common_texts_once(docs, text), text).toArrow()
     return kneser_ney(rows["key"].to_numpy(), rows["count"].to_numpy())
 
 
@@ -160,26 +179,32 @@ def log_perplexities(block: TextBlock, logs: np.ndarray) -> np.ndarray:
         return -sums_between(logs[keys], edges) / np.diff(edges)
 
 
-def perplexity_bands(scored: DataFrame, language: str, value: str, *, spread: float, least: int = 100,
-                     languages: int = 500) -> tuple[dict[str, tuple[float, float]], tuple[float, float]]:
+def perplexity_bands(scored: DataFrame, language: str, key: str, value: str, *,
+                     spread: float) -> tuple[dict[str, tuple[float, float]], tuple[float, float]]:
     """Lower and upper bounds of ``value`` for each language, and for the rest.
 
-    A band reaches ``spread`` times the distance from the median to the quartile, on either
-    side. The ``languages`` most frequent languages with ``least`` documents or more have
-    their own; all others, and null, take that of the whole corpus.
+    A band reaches ``spread`` times the distance from the median to the quartile on either
+    side, and LEAST_WIDTH at least. Texts with the same ``key`` count once in a language, so
+    copies don't narrow its band. The band of the whole corpus is at least twice as wide; the
+    fewer texts a language has, the closer its band is to that one, which holds for null too.
     """
-    scored = scored.where(F.col(value).isNotNull() & ~F.isnan(value)).select(F.col(language).alias("language"), value)
-    quartiles = F.percentile_approx(value, F.array(*map(F.lit, (0.25, 0.5, 0.75))), 10_000).alias("q")
-    found = (scored.rollup("language").agg(F.grouping("language").alias("total"), F.count("*").alias("n"), quartiles)
-             .where((F.col("total") == 1) | (F.col("language").isNotNull() & (F.col("n") >= least)))
-             .orderBy(F.desc("total"), F.desc("n"), "language").limit(languages + 1).collect())
+    texts = scored.groupBy(F.col(language).alias("language"), key).agg(F.min(value).alias("value"))
+    quartiles = F.percentile_approx("value", F.array(*map(F.lit, (0.25, 0.5, 0.75))), 10_000).alias("q")
+    found = (texts.where(F.col("value").isNotNull() & ~F.isnan("value"))
+             .rollup("language").agg(F.grouping("language").alias("total"), F.count("*").alias("n"), quartiles)
+             .where((F.col("total") == 1) | (F.col("language").isNotNull() & (F.col("n") > FEW_TEXTS))).collect())
 
-    def band(q):
+    def band(q, least: float) -> tuple[float, float]:
         low, middle, high = q or (0.0, 0.0, 0.0)
-        return middle - spread * (middle - low), middle + spread * (high - middle)
-
-    bands = {None if r["total"] else r["language"]: band(r["q"]) for r in found}
-    return bands, bands.pop(None, band(None))
+        return middle - max(least, spread * (middle - low)), middle + max(least, spread * (high - middle))
+
+    rest = next((band(r["q"], 2 * LEAST_WIDTH) for r in found if r["total"]), band(None, 2 * LEAST_WIDTH))
+    bands = {}
+    for r in found:
+        if not r["total"]:
+            own = (r["n"] - FEW_TEXTS) / (r["n"] - FEW_TEXTS + HALF_TEXTS)
+            bands[r["language"]] = tuple(own * x + (1 - own) * y for x, y in zip(band(r["q"], LEAST_WIDTH), rest))
+    return bands, rest
 
 
 def within_band(language: Column, value: Column, bands: dict[str, tuple[float, float]], rest: tuple[float, float]) -> Column:

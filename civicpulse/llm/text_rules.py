@@ -64,7 +64,7 @@ def rule_columns(docs: DataFrame, text: str | Column = "text", language: str = "
                  spread: float = BAND_SPREAD) -> Column:
     """A struct with the counts, ``log_perplexity``, ``base_failed`` and ``kept`` of each document.
 
-    The n-gram model and the bands come from all of ``docs``, in two passes over its texts.
+    The n-gram model and the bands come from all of ``docs``, in a few passes over its texts.
     """
     bound_text_batches(docs.sparkSession)
     text = F.col(text) if isinstance(text, str) else text
@@ -86,8 +86,8 @@ def rule_columns(docs: DataFrame, text: str | Column = "text", language: str = "
                 [pa.array(np.concatenate([np.empty(0, np.int64 if name in COUNTS else float), *(p[name] for p in parts)]))
                  for name in (*COUNTS, "log_perplexity")], [*COUNTS, "log_perplexity"])
 
-    bands = perplexity.perplexity_bands(source.select("language", log_perplexity("text").alias("value")),
-                                        "language", "value", spread=spread)
+    scored = source.select("language", F.xxhash64("text").alias("key"), log_perplexity("text").alias("value"))
+    bands = perplexity.perplexity_bands(scored, "language", "key", "value", spread=spread)
     found = measures(text)
     failed = ((found["n_words"] < LEAST_WORDS)
               | (100 * found["n_repeat_words"] > MOST_REPEATED_PERCENT * found["n_words"]))

@@ -54,6 +54,15 @@ def test_rules_reject_noise_and_keep_plain_text(spark):
     assert len(kept & set(range(300))) >= 297 and not kept & set(range(300, 306)) and 306 not in kept
 
 
+def test_copies_and_small_languages_dont_narrow_the_band(spark):
+    random = np.random.default_rng(3)
+    syllables = "ba de li mo nu ra se ti vo ka".split()
+    plain = [" ".join("".join(random.choice(syllables, 3)) for _ in range(80)) for _ in range(200)]
+    rows = [(t, "xx") for t in [*plain, *plain[:1] * 300]] + [(t, f"x{n}") for n in (19, 20, 21, 99, 100) for t in plain[:n]]
+    docs = spark.createDataFrame([*rows, (plain[0], None)], "text string, lang string")
+    assert docs.where(~text_rules.rule_columns(docs)["kept"]).isEmpty()
+
+
 def test_token_ids_equal_those_of_merging(spark):
     ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     reference = tiktoken.Encoding("own", pat_str=bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
