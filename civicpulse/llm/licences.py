@@ -1,11 +1,11 @@
 """Licence scan with a positional index of rare words.
 
-Known licence sentences (templates) are indexed by position through one word each: of the
-words in its mandatory key phrase, the one that the fewest documents contain. Wherever a
-text holds such a word, the posting gives the place where the template would have to start;
-there its words are compared with the text's, place by place. A template is found if enough
-of them agree and every word of the key phrase does. As the key phrase is mandatory, the one
-rarest word of it misses no template.
+Every known licence notice (template) has a key phrase that must be there; between the parts
+of the phrase a few other words may stand. The phrase is indexed through several of its words,
+those that the fewest documents contain. Wherever a text holds the rarest word of the first
+part, the others are looked up at their distance from it, give or take the words that may be
+inserted. Only where all are found is the phrase compared word by word, and that decides. As
+all of these words are mandatory, no template is missed.
 
 Words are stretches of digits, letters a to z (A to Z are lower-cased) and non-ASCII
 characters. Everything is DataFrame code. Null and empty texts have no words and no labels.
@@ -22,39 +22,64 @@ from pyspark.sql import functions as F
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
+# Words that may be inserted between two parts of a key phrase.
+MOST_INSERTED = 3
+
+
 @dataclass(frozen=True)
 class Template:
-    """``key``: the phrase within ``words`` that must be there in full; ``share``: of the words that must agree."""
+    """``words``: a notice as it usually reads; ``key``: the phrase that decides, in one part or two with `` ... `` between."""
 
     label: str
     words: str
     key: str
-    share: float = 0.8
+
+    def parts(self) -> tuple[list[str], list[str]]:
+        first, _, second = self.key.partition(" ... ")
+        return first.split(), second.split()
 
 
 # Phrases that count wherever they stand in full.
 PHRASES = (
-    Template("cc-by", "cc by", "cc by", 1.0),
-    Template("gpl", "general public license", "general public license", 1.0),
-    Template("reserved", "all rights reserved", "all rights reserved", 1.0),
+    Template("cc-by", "cc by", "cc by"),
+    Template("gpl", "general public license", "general public license"),
+    Template("reserved", "all rights reserved", "all rights reserved"),
 )
 
-# Sentences of licence texts and notices, as words.
+
+def _gpl(version: int) -> tuple[Template, ...]:
+    """The title of a version of the GNU General Public License, and the ways in which notices name it."""
+    name, label = "gnu general public license", f"gpl-{version}.0"
+    return (
+        Template(label, f"licensed under the {name} version {version}", f"{name} ... version {version}"),
+        Template(label, f"licensed under the {name} v{version}", f"{name} v{version}"),
+        Template(label, f"licensed under version {version} of the {name}", f"version {version} of the {name}"),
+        Template(label, f"under the terms of the {name} as published by the free software foundation either version {version} of the license",
+                 f"{name} as published by the free software foundation ... version {version} of the license"),
+    )
+
+
+# Titles and sentences of licence texts and notices, as words.
 TEMPLATES = (
     Template("apache-2.0", "licensed under the apache license version 2 0", "apache license version 2"),
+    Template("apache-2.0", "licensed under the apache license 2 0", "apache license 2 0"),
     Template("bsd", "redistribution and use in source and binary forms with or without modification are permitted",
              "redistribution and use in source and binary forms"),
     Template("cc-by-4.0", "licensed under cc by 4 0", "cc by 4"),
-    Template("cc-by-nc-4.0", "licensed under cc by nc 4 0", "cc by nc"),
-    Template("cc-by-sa-4.0", "licensed under cc by sa 4 0", "cc by sa"),
-    Template("gpl-2.0", "licensed under the gnu general public license version 2", "gnu general public license version 2"),
-    Template("gpl-3.0", "licensed under the gnu general public license version 3", "gnu general public license version 3"),
+    Template("cc-by-4.0", "creative commons attribution 4 0 international", "creative commons attribution 4 0"),
+    Template("cc-by-nc-4.0", "licensed under cc by nc 4 0", "cc by nc 4"),
+    Template("cc-by-nc-4.0", "creative commons attribution noncommercial 4 0 international", "attribution noncommercial 4 0"),
+    Template("cc-by-sa-4.0", "licensed under cc by sa 4 0", "cc by sa 4"),
+    Template("cc-by-sa-4.0", "creative commons attribution sharealike 4 0 international", "attribution sharealike 4 0"),
+    *_gpl(2),
+    *_gpl(3),
+    Template("isc", "isc license", "isc license"),
     Template("isc", "permission to use copy modify and or distribute this software for any purpose",
-             "distribute this software for any purpose"),
+             "permission to use copy modify ... distribute this software for any purpose"),
     Template("mit", "released under the mit license", "mit license"),
     Template("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software",
-             "permission is hereby granted free of charge"),
-    Template("mpl-2.0", "subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
+             "permission is hereby granted free of charge to any person obtaining a copy"),
+    Template("mpl-2.0", "subject to the terms of the mozilla public license v 2 0", "mozilla public license ... 2 0"),
 )
 
 
@@ -76,22 +101,29 @@ def find_licences(docs: DataFrame, key: str = "doc_id", text: str = "text", phra
                   templates: Sequence[Template] = TEMPLATES) -> DataFrame:
     """``<key>, n_words, places``: for every document, where each phrase and template stands.
 
-    ``places`` has structs of ``label``, ``start`` (in words from 0), ``agreement`` (share of
-    the template's words) and ``phrase`` (whether it comes from ``phrases``).
+    ``places`` has structs of ``label``, ``start`` (of the key phrase, in words from 0), ``agreement``
+    (share of the template's words that stand there or around) and ``phrase`` (whether it comes
+    from ``phrases``).
     """
     known = [*phrases, *templates]
-    frequency = document_frequencies(docs, text, sorted({w for t in known for w in t.key.split()}))
+    frequency = document_frequencies(docs, text, sorted({w for t in known for part in t.parts() for w in part}))
 
-    # Word -> the templates it anchors, with its place in them.
+    def rarest(part: list[str]) -> list[int]:
+        return sorted(range(len(part)), key=lambda i: (frequency.get(part[i], 0), i))
+
+    # Rarest word -> its templates, with the other rare words and their distances.
     postings: dict[str, list[Column]] = {}
     for template in known:
-        words, phrase = template.words.split(), template.key.split()
-        begin = next(i for i in range(len(words)) if words[i : i + len(phrase)] == phrase)
-        rarest = min(range(len(phrase)), key=lambda i: (frequency.get(phrase[i], 0), i))
-        postings.setdefault(phrase[rarest], []).append(F.struct(
-            F.lit(template.label).alias("label"), F.lit(begin + rarest).alias("offset"),
-            F.array(*map(F.lit, words)).alias("words"), F.lit(begin + 1).alias("key_at"), F.lit(len(phrase)).alias("key_words"),
-            F.lit(template.share).alias("share"), F.lit(template in phrases).alias("phrase")))
+        first, second = template.parts()
+        anchor, *others = rarest(first)
+        near = [(first[i], i - anchor, 1) for i in others[:1]]
+        near += [(second[i], len(first) + i - anchor, 1 + MOST_INSERTED) for i in rarest(second)[:1]]
+        usual = template.words.split()
+        postings.setdefault(first[anchor], []).append(F.struct(
+            F.lit(template.label).alias("label"), F.lit(anchor).alias("offset"), _words(first).alias("first"), _words(second).alias("second"),
+            F.array(*(F.struct(F.lit(w).alias("word"), F.lit(at).alias("distance"), F.lit(n).alias("places")) for w, at, n in near)).alias("near"),
+            _words(sorted(set(usual))).alias("words"), F.lit(usual.index(first[0])).alias("before"), F.lit(len(usual) + MOST_INSERTED).alias("length"),
+            F.lit(template in phrases).alias("phrase")))
     index = F.create_map(*(x for word, entries in postings.items() for x in (F.lit(word), F.array(*entries))))
 
     words = F.col("words")
@@ -99,17 +131,29 @@ def find_licences(docs: DataFrame, key: str = "doc_id", text: str = "text", phra
     # Most texts hold none of these words and need no closer look.
     anchors = F.when(F.arrays_overlap(words, F.array(*map(F.lit, postings))), anchors).otherwise(F.array().cast("array<int>"))
     places = F.transform(anchors, lambda at: F.transform(
-        F.element_at(index, F.get(words, at)), lambda t: _place(words, at - t["offset"], t)))
+        F.element_at(index, F.get(words, at)), lambda t: _place(words, at, t)))
     return (docs.select(F.col(key), words_of(F.col(text)).alias("words"))
             .select(key, F.size("words").alias("n_words"), F.filter(F.flatten(places), lambda p: p.isNotNull()).alias("places")))
 
 
-def _place(words: Column, start: Column, template: Column) -> Column:
-    """The template's place if it stands at ``start``, else null."""
-    there = F.slice(words, F.greatest(start, F.lit(0)) + 1, F.size(template["words"]))
-    same = F.zip_with(there, template["words"], lambda a, b: a.eqNullSafe(b))
-    agreement = F.size(F.filter(same, lambda x: x)) / F.size(template["words"])
-    named = F.forall(F.slice(same, template["key_at"], template["key_words"]), lambda x: x)
-    return F.when((start >= 0) & named & (agreement >= template["share"]),
+def _words(words: Sequence[str]) -> Column:
+    return F.array(*map(F.lit, words)).cast("array<string>")
+
+
+def _from(words: Column, start: Column, length: Column | int) -> Column:
+    """``length`` words from ``start``, which counts from 0; from the first word if it is negative."""
+    return F.slice(words, F.greatest(start, F.lit(0)) + 1, length)
+
+
+def _place(words: Column, at: Column, template: Column) -> Column:
+    """The template's place if its rarest word is the one at ``at``, else null."""
+    start = at - template["offset"]
+    near = F.forall(template["near"], lambda n: F.array_contains(_from(words, at + n["distance"], n["places"]), n["word"]))
+    after, second = start + F.size(template["first"]), template["second"]
+    named = (_from(words, start, F.size(template["first"])) == template["first"]) & F.exists(
+        F.array(*map(F.lit, range(MOST_INSERTED + 1))), lambda n: _from(words, after + n, F.size(second)) == second)
+    around = _from(words, start - template["before"], template["length"])
+    agreement = F.size(F.array_intersect(template["words"], around)) / F.size(template["words"])
+    return F.when((start >= 0) & near & named,
                   F.struct(template["label"].alias("label"), start.alias("start"), agreement.alias("agreement"),
                            template["phrase"].alias("phrase")))

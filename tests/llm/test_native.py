@@ -55,3 +55,19 @@ def test_templates_allow_other_words_outside_the_key_phrase(spark):
     docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
     labels = {r["doc_id"]: {p["label"] for p in r["places"] if not p["phrase"]} for r in licences.find_licences(docs).collect()}
     assert [labels[i] for i in (6, 7, 8, 9, 11)] == [{"cc-by-nc-4.0"}, {"mit"}, {"mit"}, {"gpl-3.0"}, set()]
+
+
+def test_titles_and_usual_headers_of_licences_are_found(spark):
+    header = "under the terms of the GNU {}General Public License as published by the Free Software Foundation, either version {} of the License"
+    texts = {
+        "GNU GENERAL PUBLIC LICENSE\nVersion 2, June 1991": {"gpl-2.0"},
+        "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007": {"gpl-3.0"},
+        "under the terms of the GNU General Public License version 3": {"gpl-3.0"},
+        "the GNU General Public License (GPL), version 2": {"gpl-2.0"},
+        header.format("", 3): {"gpl-3.0"}, header.format("", 2): {"gpl-2.0"}, header.format("Lesser ", 3): set(),
+        "Apache License\nVersion 2.0, January 2004": {"apache-2.0"},
+        "Mozilla Public License Version 2.0": {"mpl-2.0"}, "Mozilla Public License Version 1.1": set(),
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: {p["label"] for p in r["places"] if not p["phrase"]} for r in licences.find_licences(docs).collect()}
+    assert [found[i] for i in range(len(texts))] == list(texts.values())
