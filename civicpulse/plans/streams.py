@@ -13,8 +13,13 @@ RAW_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp"]
 
 
 def stored_topic(tables_dir: str) -> ReportSource:
-    """The stored topic dump as a file-stream source."""
-    return ReportSource(format="parquet", path=table_path(tables_dir, REPORT_TABLE))
+    """The stored topic dump, one file or a folder of files, as a file-stream source.
+
+    A file stream rejects the plain path of a single file but takes a pattern, so the last
+    letter goes into brackets: the pattern matches only the table itself.
+    """
+    path = table_path(tables_dir, REPORT_TABLE)
+    return ReportSource(format="parquet", path=f"{path[:-1]}[{path[-1]}]")
 
 
 def source_report_stream(spark: SparkSession, tables_dir: str, out_dir: str = None,

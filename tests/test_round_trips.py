@@ -1,6 +1,9 @@
 """Round trips and brute-force checks for jobs without a SQL statement."""
 
 import datetime as dt
+import glob
+import os
+import shutil
 
 import pandas as pd
 import pytest
@@ -94,6 +97,18 @@ def test_topic_stream_reads_every_record_once(spark, workdir):
     assert_same(streamed, SOURCE_REPORT_STREAM_SQL, folder)
 
 
+def test_topic_streams_read_a_single_file_and_a_folder(spark, workdir):
+    records = spark.read.parquet(f"{tables('odd')}/report_messages.parquet").limit(60)
+    records.repartition(3).write.parquet(f"{workdir}/many/report_messages.parquet")
+    records.coalesce(1).write.parquet(f"{workdir}/part")
+    os.mkdir(f"{workdir}/one")
+    shutil.copy(glob.glob(f"{workdir}/part/part-*")[0], f"{workdir}/one/report_messages.parquet")
+    for layout in ("one", "many"):
+        assert streams.source_report_stream(spark, f"{workdir}/{layout}").count() == 60
+        progress = streams.stream_trigger(spark, f"{workdir}/{layout}", trigger_interval="0 seconds")
+        assert progress.agg({"input_rows": "sum"}).first()[0] == 60
+
+
 def test_report_labels_from_citizen_numbers(spark, workdir):
     t = dt.datetime(2024, 1, 1, 10, 0, tzinfo=UTC)
     rows = [
