@@ -65,6 +65,16 @@ class Runs:
         """The number of the text that each range belongs to."""
         return np.repeat(np.arange(len(self.block)), self.counts())
 
+    def texts(self, chosen: np.ndarray) -> pa.Array:
+        """The text of each of the chosen ranges, which rise."""
+        starts, ends = self.starts[chosen], self.ends[chosen]
+        inside = np.zeros(len(self.block.data) + 1, np.int8)
+        inside[starts] += 1
+        inside[ends] -= 1
+        data = self.block.data[np.cumsum(inside[:-1], dtype=np.int8) > 0]
+        offsets = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int32)
+        return pa.Array.from_buffers(pa.string(), len(chosen), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
     def hashes(self, lengths: int | None = None) -> np.ndarray:
         """64-bit hashes of the ranges, or of their first ``lengths`` bytes."""
         sums = _prefix_sums(_byte_values()[self.block.data])
@@ -90,6 +100,20 @@ def text_blocks(texts: pa.Array, most: int = BLOCK_BYTES) -> Iterator[TextBlock]
         at = to
 
 
+def joined_words(words: Runs, kept: np.ndarray) -> pa.Array:
+    """Each text's words that ``kept`` marks, joined by one space."""
+    block, chosen = words.block, np.flatnonzero(kept)
+    starts, ends, owners = words.starts[chosen], words.ends[chosen], words.owners()[chosen]
+    inside = np.zeros(len(block.data) + 1, np.int8)
+    inside[starts] += 1
+    inside[ends] -= 1
+    spaced = np.flatnonzero(owners[1:] == owners[:-1])
+    data = np.insert(block.data[np.cumsum(inside[:-1], dtype=np.int8) > 0], np.cumsum(ends - starts)[spaced], ord(" "))
+    sizes = sums_between(ends - starts, np.searchsorted(owners, np.arange(len(block) + 1))) + np.bincount(owners[spaced], minlength=len(block))
+    offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+    return pa.Array.from_buffers(pa.string(), len(block), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
 def sums_between(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
     """The sum of values[edges[i]:edges[i + 1]] for each i; empty ranges give 0."""
     kind = np.float64 if values.dtype.kind == "f" else np.int64
@@ -105,6 +129,20 @@ def combined(hashes: np.ndarray, length: int) -> np.ndarray:
     return mixed((sums[length:] - sums[:-length]) * _powers(_INVERSE, len(sums))[: len(sums) - length])
 
 
+def repeated(values: np.ndarray) -> np.ndarray:
+    """Which values occur more than once."""
+    order, found = np.argsort(values), np.zeros(len(values), bool)
+    same = values[order][1:] == values[order][:-1]
+    found[order[1:][same]] = found[order[:-1][same]] = True
+    return found
+
+
+def covered(starts: np.ndarray, lengths: int | np.ndarray, count: int) -> np.ndarray:
+    """Which of ``count`` places lie in a stretch that begins at one of ``starts``."""
+    edges = np.bincount(starts, minlength=count + 1) - np.bincount(starts + lengths, minlength=count + 1)
+    return np.cumsum(edges[:count]) > 0
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """Spread every input bit over all output bits."""
     x = x ^ (x >> np.uint64(32))

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicpulse.llm import (
-    bpe, cover_tree, language, licences, mixing, quality, sampling, simhash, text_rules, toxicity, warc,
+    bpe, cover_tree, language, licences, mixing, passages, phrases, quality, repetitions, sampling, simhash, text_rules,
+    toxicity, warc,
 )
 from civicpulse.plans.scratch import checkpointed, scratch_dir
 from civicpulse.sources.tables import read_table
@@ -143,3 +144,29 @@ def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = cover_tree.similar_vectors(read_table(spark, tables_dir, "embeddings"), cosine=LEAST_COSINE)
     return found.select("vec_id", "n_links", F.col("component").alias("component_id"),
                         (F.col("component") == F.col("vec_id")).alias("kept"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document an earlier one has in a passage of 13, and a digest of the rest."""
+    found = passages.remove_repeated_passages(documents(spark, tables_dir))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_repetitions(docs: DataFrame) -> DataFrame:
+    """The number of periodic runs in each document, the longest one, and digests of all runs and of the collapsed text."""
+    found = docs.select("doc_id", repetitions.repetitions("text").alias("found")).select("doc_id", "found.runs", "found.collapsed")
+    longest = F.array_min(F.transform("runs", lambda r: F.struct((-r["length"]).alias("shortness"), r["start"], r["period"])))
+    lines = F.transform("runs", lambda r: F.concat(r["start"], F.lit(","), r["length"], F.lit(","), r["period"], F.lit("\n")))
+    return (found.withColumn("longest", longest)
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start",
+                    (-F.col("longest.shortness")).alias("length"), "longest.period",
+                    F.expr("1000 * -longest.shortness div longest.period").alias("exponent_milli"),
+                    F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+                    F.sha2("collapsed", 256).alias("collapsed_sha256")))
+
+
+def language_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words of each language."""
+    return phrases.collocations(documents(spark, tables_dir)).select(
+        F.col("language").alias("lang"), "rank", "phrase", F.col("count").alias("a"), F.col("left").alias("l"),
+        F.col("right").alias("r"), F.col("words").alias("n"), "score")
