@@ -7,7 +7,7 @@ quicksort down to the third word. Each partition of equal keys is a phrase, and
 the phrase's count. Partitions with too few pointers are abandoned at once, with all longer
 phrases that begin alike. All partitions of a task are split in the same array passes.
 
-Before they are dealt out, equal pointers of a few megabytes of text become one with a
+Before they are dealt out, equal pointers of two megabytes of text become one with a
 weight. Pointers that begin with two very common words are dealt out by their third word
 too, and the counts of such pairs are added up afterwards; so no leading words make one task
 large. Words travel as 64-bit hashes and get their text back from the table of word counts.
@@ -34,7 +34,7 @@ MOST_PHRASES = 2000
 LONGER_PERCENT = 50
 NO_LANGUAGE = "und"
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 2 << 20
 PART_POINTERS = 1 << 20
 # A word with more than this share of all words is very common; there are at most 1,000 of them.
 COMMON_SHARE = 0.001
