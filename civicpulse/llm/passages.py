@@ -30,6 +30,7 @@ BLOCK_BYTES = 4 << 20
 _COVER, _PERIOD = (0, 1, 3), 7
 _IN_COVER = np.isin(np.arange(_PERIOD), _COVER)
 _NO_ID = np.iinfo(np.int64).max
+_WINDOW = np.dtype([("first", np.uint64), ("second", np.uint32), ("id", np.int64)])
 _PACKED = "part int, block long, first binary, second binary, ids binary"
 
 
@@ -56,10 +57,10 @@ class Block:
         return at, combined(self.hashes, length)[at]
 
     def windows(self, at: np.ndarray) -> np.ndarray:
-        """Two independent 64-bit hashes of each window that begins at one of the words ``at``, and its document's id."""
-        found = np.empty(len(at), [("first", np.uint64), ("second", np.uint64), ("id", np.int64)])
+        """A 96-bit hash, in two parts, of each window that begins at one of the words ``at``, and its document's id."""
+        found = np.empty(len(at), _WINDOW)
         found["first"] = combined(self.hashes, self.window)[at]
-        found["second"] = combined(mixed(self.hashes + np.uint64(1)), self.window)[at]
+        found["second"] = combined(mixed(self.hashes + np.uint64(1)), self.window)[at] >> np.uint64(32)
         found["id"] = self.ids[self.owners[at]]
         return found
 
@@ -101,7 +102,7 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
         block = Block(table, window)
         at = block.starts(window)
         rows = block.windows(at)
-        first, second = _unpacked(earlier, "first", np.uint64), _unpacked(earlier, "second", np.uint64)
+        first, second = _unpacked(earlier, "first", np.uint64), _unpacked(earlier, "second", np.uint32)
         near = np.flatnonzero(repeated(rows["first"]) | np.isin(rows["first"], first))
         known = np.empty(len(first), rows.dtype)
         known["first"], known["second"], known["id"] = first, second, np.iinfo(np.int64).min
@@ -137,8 +138,8 @@ def _with_least_id(rows: np.ndarray) -> np.ndarray:
 
 
 def _binary(cells: np.ndarray, counts: np.ndarray) -> pa.Array:
-    """64-bit values as binary cells with ``counts`` values each."""
-    ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32) * 8
+    """Values as binary cells with ``counts`` values each."""
+    ends = (np.concatenate([[0], np.cumsum(counts)]) * cells.itemsize).astype(np.int32)
     return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(cells))])
 
 
@@ -175,10 +176,9 @@ def _in_several_blocks(table: pa.Table) -> pa.Table:
 
 
 def _with_smaller_id_elsewhere(table: pa.Table) -> pa.Table:
-    rows = np.empty(sum(map(len, table.column("first").to_pylist())) // 8,
-                    [("first", np.uint64), ("second", np.uint64), ("id", np.int64)])
-    for name, column in (("first", "first"), ("second", "second"), ("id", "ids")):
-        rows[name] = _unpacked(table, column, rows.dtype[name].type)
+    first = _unpacked(table, "first", np.uint64)
+    rows = np.empty(len(first), _WINDOW)
+    rows["first"], rows["second"], rows["id"] = first, _unpacked(table, "second", np.uint32), _unpacked(table, "ids", np.int64)
     order, group = _grouped(rows)
     least = rows["id"][order][np.flatnonzero(np.diff(group, prepend=-1))][group]
     later = np.zeros(len(rows), bool)
