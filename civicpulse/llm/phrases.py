@@ -221,6 +221,6 @@ def collocations(docs: DataFrame, text: str = "text", language: str = "lang", le
                            F.when(early <= late, F.col("count_bc")).otherwise(F.col("count_c")).alias("right"),
                            F.least(early, late).alias("score"))
     best = Window.partitionBy("language").orderBy(F.desc("score"), F.desc("count"), "phrase")
-    return (two.unionAll(three).withColumn("rank", F.row_number().over(best).cast("long")).where(F.col("rank") <= most)
+    return (two.unionAll(three).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most)
             .join(totals, "language")
-            .select("language", "rank", "phrase", "count", "left", "right", "words", "score"))
+            .select("language", F.col("rank").cast("long").alias("rank"), "phrase", "count", "left", "right", "words", "score"))
