@@ -29,6 +29,26 @@ def trigger_interval(kafka_ts) -> "F.Column":
     return F.floor(F.unix_micros(kafka_ts) / F.lit(TRIGGER_MICROS))
 
 
+def number_intervals(records: DataFrame, first_id: int = 0) -> DataFrame:
+    """``interval, batch_id``: the distinct intervals of ``records``, numbered in order from ``first_id``."""
+    order = Window.orderBy("interval")  # one row per 30 seconds, however many records
+    return records.select("interval").distinct().withColumn("batch_id", (F.row_number().over(order) - 1 + F.lit(first_id)).cast("bigint"))
+
+
+# About a year of 30-second intervals, some 30 MB.
+BROADCAST_INTERVALS = 1_000_000
+
+
+def join_intervals(rows: DataFrame, intervals: DataFrame) -> DataFrame:
+    """``rows`` with the columns of their interval.
+
+    The interval table is counted first and broadcast up to BROADCAST_INTERVALS rows, so the
+    rows of a busy interval stay where they are; a longer one is shuffled.
+    """
+    small = intervals.count() <= BROADCAST_INTERVALS
+    return rows.join(F.broadcast(intervals) if small else intervals, "interval")
+
+
 def batch_statistics(records: DataFrame, carried: "Carried" = None) -> DataFrame:
     """One row per micro-batch: id, rows, running max event time, watermark.
 

@@ -77,3 +77,8 @@ def incident_resolution_times(spark: SparkSession, tables_dir: str,
         q.alias("q"))
     return g.select("district", "type", "incidents", "closed", "mean_seconds", "max_seconds",
                     F.col("q")[0].alias("p50_seconds"), F.col("q")[1].alias("p90_seconds"))
+
+
+def replaced_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents that a newer one replaced while they were open, so that no report ever closes them."""
+    return I.replaced_incidents(trackable_reports(spark, tables_dir))

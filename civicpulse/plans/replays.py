@@ -9,10 +9,11 @@ wrote, read back.
 from civicpulse.plans.scratch import scratch_dir
 from civicpulse.plans.sinks import DEFAULT_API_URL
 from civicpulse.streaming.catchup import read_catchup_output, start_catchup_stream
+from civicpulse.sources.replay_folder import move_files, write_replay_folder
 from civicpulse.sources.tables import read_table
 from civicpulse.streaming.registry_stream import current_registry, start_registry_stream
 from civicpulse.streaming.sources import ReportSource
-from _checks.civicpulse.replay_input import move_files, write_replay_folder
+from civicpulse.streaming.tracking import read_links, start_tracking_stream
 
 
 def replay_files(spark, tables_dir):
@@ -75,3 +76,11 @@ def open_incidents_stream(spark, tables_dir):
     q = start_registry_stream(spark, source, f"{base}/out", f"{base}/ckpt", trigger={"availableNow": True})
     q.awaitTermination()
     return current_registry(spark.read.parquet(f"{base}/out"))
+
+
+def track_incidents_stream(spark, tables_dir):
+    """Every new and end report with the incident that it opened, joined or closed on arrival."""
+    base = _replay(spark, tables_dir, "tracking-stream")
+    source = ReportSource(format="parquet", path=f"{base}/in", max_per_trigger=BATCH_FILES)
+    start_tracking_stream(spark, source, f"{base}/out", f"{base}/ckpt").awaitTermination()
+    return read_links(spark, f"{base}/out")

@@ -8,6 +8,7 @@ columns, so every downstream transform is shared.
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from civicpulse.schemas import MESSAGE_SCHEMA
 
@@ -51,10 +52,15 @@ def reader_options(source: ReportSource) -> dict:
     return opts
 
 
-def report_stream(spark: SparkSession, source: ReportSource) -> DataFrame:
+def report_stream(spark: SparkSession, source: ReportSource, optional: str = None) -> DataFrame:
     """An unbounded DataFrame of raw records: key, value, topic, partition,
-    offset, timestamp, timestampType."""
+    offset, timestamp, timestampType.
+
+    Record files may hold the ``optional`` columns too, given as a schema; where they don't,
+    these are null.
+    """
     reader = spark.readStream.format(source.format).options(**reader_options(source))
     if source.format == "kafka":
         return reader.load()
-    return reader.schema(MESSAGE_SCHEMA).load(source.path)
+    extra = StructType.fromDDL(optional).fields if optional else []
+    return reader.schema(StructType([*MESSAGE_SCHEMA.fields, *extra])).load(source.path)

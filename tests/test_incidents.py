@@ -73,3 +73,34 @@ def test_open_registry_matches_walk(spark):
     assert sorted((tuple(r) for r in got), key=repr) == expected
     lk = I.last_known_report(df).where(F.col("report_kind") == "new").count()
     assert lk == len(expected)
+
+
+def _replacing_walk(rows):
+    """Replaced incidents, one report at a time: an unknown incident id always opens one."""
+    out, state, known = [], {}, set()
+    for *key, rid, kind, ts, incident in sorted(rows, key=lambda r: (r[5], r[3] is not None, r[3] or "", r[4], r[6] is not None, r[6] or "")):
+        key = tuple(key)
+        unknown = incident is not None and (key, incident) not in known
+        known.add((key, incident))
+        if kind == "end":
+            state.pop(key, None)
+        elif key in state and not unknown:
+            state[key][2] += 1
+        else:
+            if key in state:
+                out.append((*key, *state[key], rid, ts))
+            state[key] = [rid, ts, 1]
+    return sorted(out, key=repr)
+
+
+def test_replaced_incidents_match_a_sequential_walk(spark):
+    rnd = random.Random(3)
+    rows = [(*r[:6], None if rnd.random() < 0.2 else f"inc{rnd.randrange(60)}") for r in _rows(5, 600)]
+    rows += rnd.choices(rows, k=80)  # repeated records
+    expected = _replacing_walk(rows)
+    assert len(expected) > 20
+    df = spark.createDataFrame(rows, SCHEMA)
+    for chunk in (60, 3600, 10**6):
+        got = I.replaced_incidents(df, chunk_seconds=chunk).select(
+            "district", "neighborhood", "type", "tracked_id", "opened_at", "new_reports", "replaced_by", "replaced_at")
+        assert sorted(map(tuple, got.collect()), key=repr) == expected, chunk

@@ -3,7 +3,7 @@
 import pytest
 
 from civicpulse.plans import (
-    decision_logs, decision_logs_sql, decisions, decisions_sql, incidents, incidents_sql, payloads, reports,
+    decision_logs, decision_logs_sql, decisions, decisions_sql, incidents, incidents_sql, payloads, replays, reports,
     reports_sql, stream_log, stream_log_sql, zones, zones_sql,
 )
 from tests.compare import assert_same
@@ -79,6 +79,8 @@ EXTRA_CASES = {
     "zone_assignment_repair": (zones.zone_assignment_repair, zones_sql.ZONE_ASSIGNMENT_REPAIR_SQL),
     "duplicate_inflated_consensus": (decisions.duplicate_inflated_consensus,
                                      decisions_sql.DUPLICATE_INFLATED_CONSENSUS_SQL),
+    "replaced_incidents": (incidents.replaced_incidents, incidents_sql.REPLACED_INCIDENTS_SQL),
+    "track_incidents_stream": (replays.track_incidents_stream, incidents_sql.TRACK_INCIDENTS_STREAM_SQL),
     "replayed_batch_files": (decision_logs.replayed_batch_files, decision_logs_sql.REPLAYED_BATCH_FILES_SQL),
 }
 
