@@ -75,6 +75,17 @@ def report_struct_is_empty(report: Column) -> Column:
     return report.isNull() | all_null
 
 
+def lost_reason(value: Column, report: Column, event_ts: Column) -> Column:
+    """Why the decision jobs lose a record, the first reason that applies; null if they don't.
+
+    ``null_value`` (null or empty bytes), ``bad_json`` (no field parses) or
+    ``bad_time`` (no usable event time).
+    """
+    return (F.when(value.isNull() | (F.length(value) == 0), F.lit("null_value"))
+            .when(report_struct_is_empty(report), F.lit("bad_json"))
+            .when(event_ts.isNull(), F.lit("bad_time")))
+
+
 CITIZEN_ID_PATTERN = r"^cit-(\d+)\z"
 
 

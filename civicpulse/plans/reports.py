@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from civicpulse import schemas
 from civicpulse.functions.reports import (
-    citizen_number, decode_utf8, encode_report, is_kind, padded_reporter_id,
-    report_labels, report_struct_is_empty,
+    citizen_number, decode_utf8, encode_report, is_kind, lost_reason, padded_reporter_id, report_labels,
 )
 from civicpulse.functions.time import seconds_between, utc_day, utc_hour
 from civicpulse.operators.names import normal_form
@@ -47,15 +46,9 @@ def flag_report_kind(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unparseable_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records the decision jobs lose, with the first reason that applies.
-
-    ``null_value`` (null or empty bytes), ``bad_json`` (no field parses) or
-    ``bad_time`` (no usable event time).
-    """
+    """Records the decision jobs lose, with the first reason that applies."""
     r = reports(spark, tables_dir, fields=ALL_FIELDS, keep=("topic", "partition", "offset", "value"))
-    reason = (F.when(F.col("value").isNull() | (F.length("value") == 0), F.lit("null_value"))
-              .when(report_struct_is_empty(F.col("report")), F.lit("bad_json"))
-              .when(F.col("event_ts").isNull(), F.lit("bad_time")))
+    reason = lost_reason(F.col("value"), F.col("report"), F.col("event_ts"))
     return r.select("topic", "partition", "offset", "kafka_ts", reason.alias("reason")) \
             .where(F.col("reason").isNotNull())
 

@@ -186,3 +186,26 @@ GROUP BY field, normal_form HAVING count(*) >= 2""")
 # The topic read as a stream returns every stored record once, unchanged.
 SOURCE_REPORT_STREAM_SQL = """
 SELECT key, value, topic, "partition", "offset", "timestamp" FROM report_messages"""
+
+_SPELLING = """
+  (SELECT spelling FROM spellings s WHERE s.field = '{0}' AND s.raw = k."{0}") AS "{0}\""""
+
+# Each report once, by its earliest record, with names in the commonest spelling of their normal form.
+REPORT_TABLE_LOAD_SQL = _with_reports(f""", kept AS (
+  SELECT * FROM reports WHERE event_ts IS NOT NULL
+  QUALIFY row_number() OVER (
+    PARTITION BY report_id, CASE WHEN report_id IS NULL THEN {{'t': topic, 'p': "partition", 'o': "offset"}} END
+    ORDER BY kafka_ts, topic, "partition", "offset") = 1),
+names AS (
+  SELECT field, raw, lower(trim(nfc_normalize(raw))) AS form, count(*) AS n FROM (
+    SELECT 'district' AS field, district AS raw FROM kept
+    UNION ALL SELECT 'neighborhood', neighborhood FROM kept
+    UNION ALL SELECT 'type', "type" FROM kept)
+  WHERE raw IS NOT NULL GROUP BY field, raw),
+spellings AS (
+  SELECT field, raw, first_value(raw) OVER (PARTITION BY field, form ORDER BY n DESC, raw) AS spelling FROM names)
+SELECT topic, "partition", "offset", event_ts, CAST(event_ts AS DATE) AS day, report_id, report_kind, incident_id,{_SPELLING.format("type")},
+  title, description,{_SPELLING.format("district")},{_SPELLING.format("neighborhood")},
+  incident_lat, incident_lon, lat, lon, reported_at, status, ended_at, source,
+  CASE WHEN has_reporter THEN {{'id': reporter_id}} END AS reporter, kafka_ts
+FROM kept k""").replace(")\n, kept AS", "), kept AS")

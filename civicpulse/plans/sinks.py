@@ -8,8 +8,10 @@ what it wrote, read back.
 from pyspark.sql import DataFrame, SparkSession
 
 from civicpulse.plans import decision_logs, payloads, reports
+from civicpulse.plans.inputs import report_records
 from civicpulse.plans.scratch import scratch_dir
 from civicpulse.settings import DEFAULT_CITY
+from civicpulse.sinks import report_table
 from civicpulse.sinks.topic import TopicTarget, publish
 
 DEFAULT_API_URL = "http://localhost:8001/incidents/"
@@ -66,3 +68,10 @@ def stream_late_data(spark: SparkSession, tables_dir: str, side_dir: str = None)
     side_dir = side_dir or scratch_dir(spark, "late-records")
     late(spark, tables_dir).write.mode("overwrite").parquet(side_dir)
     return spark.read.parquet(side_dir)
+
+
+def report_table_load(spark: SparkSession, tables_dir: str, table_dir: str = None) -> DataFrame:
+    """Merges the stored topic into a table of clean reports, split by day; returns the table."""
+    table_dir = table_dir or scratch_dir(spark, "report-table")
+    report_table.load_reports(report_records(spark, tables_dir), table_dir)
+    return report_table.read_reports(spark, table_dir)
