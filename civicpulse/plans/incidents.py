@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicpulse.functions.time import seconds_between, utc_day
+from civicpulse.functions.time import floor_micros, seconds_between, utc_day
 from civicpulse.operators import incidents as I
+from civicpulse.operators.clusters import with_clusters
 from civicpulse.plans.inputs import reports
+from civicpulse.plans.scratch import checkpointed
 from civicpulse.schemas import ZONE_KEYS
+from civicpulse.settings import WINDOW_MICROS
 
 TRACK_FIELDS = ["report_id", "report_kind", "incident_id", "district", "neighborhood", "type", "reported_at"]
 
@@ -82,3 +85,30 @@ def incident_resolution_times(spark: SparkSession, tables_dir: str,
 def replaced_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incidents that a newer one replaced while they were open, so that no report ever closes them."""
     return I.replaced_incidents(trackable_reports(spark, tables_dir))
+
+
+def cluster_summary(reports: DataFrame) -> DataFrame:
+    """One row per cluster of new reports: time span, counts of reports, reporters and decision cells, mean position.
+
+    ``reports`` needs ``reporter_id``, the zone keys, event time and position.
+    """
+    rows = checkpointed(with_clusters(reports))
+    totals = rows.groupBy("cluster").agg(
+        F.first("type").alias("type"), F.min("event_ts").alias("first_event_ts"), F.max("event_ts").alias("last_event_ts"),
+        F.count("*").alias("reports"), F.avg("incident_lat").alias("lat_avg"), F.avg("incident_lon").alias("lon_avg"))
+    # Distinct values first, so that a cluster of very many reports is counted by many tasks.
+    cell = F.struct(floor_micros(F.col("event_ts"), WINDOW_MICROS).alias("window"), *ZONE_KEYS)
+    reporters = rows.where("reporter_id is not null").select("cluster", "reporter_id").distinct().groupBy("cluster").agg(F.count("*").alias("reporters"))
+    cells = rows.select("cluster", cell.alias("cell")).distinct().groupBy("cluster").agg(F.count("*").alias("cells"))
+    return totals.join(reporters, "cluster", "left").join(cells, "cluster").select(
+        "type", "first_event_ts", "last_event_ts", "reports", F.coalesce("reporters", F.lit(0)).alias("reporters"), "cells", "lat_avg", "lon_avg")
+
+
+def incident_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New reports of one type within 200 m and 10 minutes of each other, as incidents across zones and windows."""
+    r = reports(spark, tables_dir, keep=(), fields=[
+        "report_kind", *ZONE_KEYS, "incident_lat", "incident_lon", "reporter", "reported_at"])
+    lat, lon = F.col("incident_lat"), F.col("incident_lon")
+    placed = lat.between(-90, 90) & lon.between(-180, 180) & ~((lat == 0) & (lon == 0))
+    r = r.where((F.col("report_kind") == "new") & F.col("event_ts").isNotNull() & F.col("type").isNotNull() & placed)
+    return cluster_summary(r.select(*ZONE_KEYS, "event_ts", "incident_lat", "incident_lon", F.col("reporter.id").alias("reporter_id")))
