@@ -15,12 +15,15 @@ running cell values are window sums over per-(cell, batch) partial aggregates.
 No step gathers records of a key or a batch into one task.
 """
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicpulse.functions.decisions import decision_reason
 from civicpulse.functions.reports import is_kind
-from civicpulse.schemas import CELL_KEYS, DECISION_COLUMNS
+from civicpulse.plans.scratch import checkpointed
+from civicpulse.schemas import CELL_KEYS, DECISION_COLUMNS, ZONE_KEYS
 from civicpulse.settings import TRIGGER_MICROS, WATERMARK_MICROS, WINDOW_DURATION
 
 
@@ -112,7 +115,7 @@ def assign_batches(records: DataFrame, stats: DataFrame, carried: "Carried" = No
         # As in batch_statistics: intervals a carried log already covered join the next batch.
         interval = F.greatest(interval, F.lit(carried.last_interval + 1))
     keyed = records.withColumn("interval", interval)
-    joined = keyed.join(stats.select("interval", "batch_id", "late_threshold"), "interval", "inner")
+    joined = join_intervals(keyed, stats.select("interval", "batch_id", "late_threshold"))
     win = F.window(F.col("event_ts"), WINDOW_DURATION)
     with_window = joined.withColumn("window_start", win.start).withColumn("window_end", win.end)
     late = F.coalesce(F.col("window_end") <= F.col("late_threshold"), F.lit(False))
@@ -187,3 +190,45 @@ def cell_state(assigned: DataFrame, carried_cells: DataFrame = None, evict_befor
     if evict_before is not None:
         merged = merged.where(F.col("window_end") > F.lit(evict_before))
     return merged
+
+
+def compare_settings(records: DataFrame, windows=(5, 10), delays=(10, 15)) -> DataFrame:
+    """What the stream loses and logs with each window length and watermark delay, both in minutes.
+
+    Records are counted once, by interval and by panes that all window lengths are made of; the
+    settings only share out these counts. Columns: ``window_minutes``, ``watermark_minutes``,
+    ``late_reports``, ``decision_rows``, ``decisions`` and ``stale_decisions``.
+    """
+    minute = 60_000_000
+    pane = F.floor(F.unix_micros("event_ts") / (math.gcd(*windows) * minute)) * math.gcd(*windows) * minute
+    panes = (records.groupBy(trigger_interval(F.col("kafka_ts")).alias("interval"), pane.alias("pane"), *ZONE_KEYS)
+             .agg(F.count(F.lit(1)).alias("rows"), F.max("event_ts").alias("last"),
+                  F.sum(is_kind(F.col("report_kind"), "new")).alias("new"), F.sum(is_kind(F.col("report_kind"), "end")).alias("end")))
+    panes = checkpointed(panes)
+    order = Window.orderBy("interval")  # one row per 30 seconds, however many records
+    seen = (panes.groupBy("interval").agg(F.max("last").alias("last"))
+            .withColumn("seen", F.unix_micros(F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -2)))))
+    timed = join_intervals(panes.where("pane is not null").drop("last"), checkpointed(seen.select("interval", "seen")))
+
+    settings = F.array(*(F.struct(F.lit(w).alias("window_minutes"), F.lit(d).alias("watermark_minutes")) for w in windows for d in delays))
+    rows = timed.withColumn("setting", F.explode(settings))
+    length = F.col("setting.window_minutes") * minute
+    start = F.floor(F.col("pane") / length) * length
+    late = F.coalesce(start + length <= F.col("seen") - F.col("setting.watermark_minutes") * minute, F.lit(False))
+    rows = (rows.withColumn("cell", F.struct("setting", start.alias("start"), *ZONE_KEYS)).withColumn("late", late)
+            .groupBy("cell", "interval", "late").agg(*[F.sum(c).alias(c) for c in ("rows", "new", "end")]))
+
+    upto = Window.partitionBy("cell").orderBy("interval").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counts = {k: F.sum(F.when(~F.col("late"), F.col(k)).otherwise(0)).over(upto) for k in ("new", "end")}
+    logged = rows.withColumns({f"{k}_count": c for k, c in counts.items()})
+    reason = decision_reason(F.col("new_count"), F.col("end_count"))
+    logged = logged.withColumn("logged", F.when(~F.col("late") & reason.isNotNull(), F.struct("new_count", "end_count")))
+    cells = logged.groupBy("cell").agg(
+        F.sum(F.when(F.col("late"), F.col("rows")).otherwise(0)).alias("late_reports"), F.count("logged").alias("decision_rows"),
+        F.max_by("logged", F.when(F.col("logged").isNotNull(), F.col("interval"))).alias("last"),
+        F.struct(F.sum("new").alias("new_count"), F.sum("end").alias("end_count")).alias("batch"))
+    # The rule follows from the counts, so equal counts mean the same decision.
+    return cells.groupBy("cell.setting").agg(
+        F.sum("late_reports").alias("late_reports"), F.sum("decision_rows").alias("decision_rows"),
+        F.count("last").alias("decisions"), F.count_if(F.col("last") != F.col("batch")).alias("stale_decisions"),
+    ).select("setting.*", "late_reports", "decision_rows", "decisions", "stale_decisions")

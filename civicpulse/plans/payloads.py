@@ -58,9 +58,10 @@ def build_api_payload(spark: SparkSession, tables_dir: str, city: str = DEFAULT_
     return d.select(*CELL_KEYS, D.payload_body(_row(d), city).alias("body"))
 
 
-def payloads_of(decisions: DataFrame, city: str = DEFAULT_CITY) -> DataFrame:
-    """``event_id`` and JSON ``body`` for each decision row."""
+def payloads_of(decisions: DataFrame, city: str = DEFAULT_CITY, keep=()) -> DataFrame:
+    """``event_id`` and JSON ``body`` for each decision row, after the columns to ``keep``."""
     return decisions.select(
+        *keep,
         D.decision_event_id(F.col("district"), F.col("neighborhood"), F.col("type"),
                             F.col("window_start")).alias("event_id"),
         D.payload_body(_row(decisions), city).alias("body"))

@@ -6,10 +6,13 @@ library's streaming job over it to completion, and returns what the job
 wrote, read back.
 """
 
+from pyspark.errors import StreamingQueryException
+
 from civicpulse.plans.scratch import scratch_dir
 from civicpulse.plans.sinks import DEFAULT_API_URL
-from civicpulse.streaming.catchup import read_catchup_output, start_catchup_stream
-from civicpulse.sources.replay_folder import move_files, write_replay_folder
+from civicpulse.sinks.outbox import ATTEMPT_HEADER, Outbox
+from civicpulse.streaming.catchup import StoppedAfterBatch, read_catchup_output, read_progress, start_catchup_stream
+from civicpulse.sources.replay_folder import write_replay_folder
 from civicpulse.sources.tables import read_table
 from civicpulse.streaming.registry_stream import current_registry, start_registry_stream
 from civicpulse.streaming.sources import ReportSource
@@ -31,12 +34,9 @@ def _replay(spark, tables_dir, name):
 BATCH_FILES = 2
 
 
-def _run_catchup(spark, base, api_url=None, max_files=BATCH_FILES):
-    source = ReportSource(format="parquet", path=f"{base}/in", max_per_trigger=max_files)
-    q = start_catchup_stream(spark, source, f"{base}/out", f"{base}/ckpt", f"{base}/log", api_url=api_url)
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise RuntimeError(str(q.exception()))
+def _run_catchup(spark, base, **options):
+    source = ReportSource(format="parquet", path=f"{base}/in", max_per_trigger=BATCH_FILES)
+    start_catchup_stream(spark, source, f"{base}/out", f"{base}/ckpt", f"{base}/log", **options).awaitTermination()
 
 
 def incident_stream_job(spark, tables_dir):
@@ -48,14 +48,14 @@ def incident_stream_job(spark, tables_dir):
         "end_count", "first_event_ts", "last_event_ts", "lat_avg", "lon_avg", "decision_reason")
 
 
-def stream_checkpoint_resume(spark, tables_dir, stop_after: int = 1):
-    """Stops the stream after physical batch ``stop_after`` and resumes it from its checkpoint."""
-    base = scratch_dir(spark, "stream-resume")
-    files = write_replay_folder(spark, tables_dir, f"{base}/held", replay_files(spark, tables_dir))
-    cut = (stop_after + 1) * BATCH_FILES
-    move_files(spark, files[:cut], f"{base}/in")
-    _run_catchup(spark, base)
-    move_files(spark, files[cut:], f"{base}/in")
+def stream_checkpoint_resume(spark, tables_dir, stop_after: int = 100):
+    """Stops the stream after its 30-second batch ``stop_after`` and resumes it from its checkpoint."""
+    base = _replay(spark, tables_dir, "stream-resume")
+    try:
+        _run_catchup(spark, base, stop_after=stop_after)
+    except StreamingQueryException as stopped:
+        if StoppedAfterBatch.__name__ not in str(stopped):
+            raise
     _run_catchup(spark, base)
     return read_catchup_output(spark, f"{base}/out").select(
         "batch_id", "window_start", "window_end", "district", "neighborhood", "type", "new_count",
@@ -84,3 +84,24 @@ def track_incidents_stream(spark, tables_dir):
     source = ReportSource(format="parquet", path=f"{base}/in", max_per_trigger=BATCH_FILES)
     start_tracking_stream(spark, source, f"{base}/out", f"{base}/ckpt").awaitTermination()
     return read_links(spark, f"{base}/out")
+
+
+def stream_live_progress(spark, tables_dir):
+    """What each physical micro-batch of the decision stream read and emitted, and how long it took."""
+    base = _replay(spark, tables_dir, "progress")
+    _run_catchup(spark, base)
+    return read_progress(spark, f"{base}/log")
+
+
+def busy_receiver(url: str, body: str, headers: dict, timeout: float) -> int:
+    """Stands in for an API that is too busy for the first two posts of every payload."""
+    return 201 if int(headers[ATTEMPT_HEADER]) > 2 else 503
+
+
+def decision_redelivery(spark, tables_dir, receiver=busy_receiver, url: str = DEFAULT_API_URL, pause: float = 30.0):
+    """Posts every decision update until ``receiver`` accepts it; returns the posts that each one took."""
+    base = _replay(spark, tables_dir, "redelivery")
+    outbox = Outbox(spark, f"{base}/outbox", url, receiver)
+    _run_catchup(spark, base, outbox=outbox)
+    outbox.deliver_all(pause)
+    return outbox.delivered()

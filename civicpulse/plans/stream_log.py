@@ -14,7 +14,7 @@ from civicpulse.operators import cells as C
 from civicpulse.operators import replay as R
 from civicpulse.plans.inputs import reports
 from civicpulse.plans.scratch import checkpointed
-from civicpulse.schemas import CELL_KEYS, DECISION_COLUMNS, DECISION_INPUT_FIELDS
+from civicpulse.schemas import CELL_KEYS, DECISION_COLUMNS, DECISION_INPUT_FIELDS, ZONE_KEYS
 from civicpulse.settings import DEFAULT_CITY
 
 
@@ -36,7 +36,7 @@ def _narrow_records(spark, tables_dir, extra_fields=()):
 def _assigned(spark, tables_dir, extra_fields=(), records=None):
     """Records with batch ids and late flags."""
     records = records if records is not None else _narrow_records(spark, tables_dir, extra_fields)
-    return R.assign_batches(records, R.batch_statistics(records))
+    return R.assign_batches(records, checkpointed(R.batch_statistics(records)))
 
 
 def decision_update_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,3 +95,9 @@ def stream_payloads(spark: SparkSession, tables_dir: str, city: str = DEFAULT_CI
         decision_event_id(F.col("district"), F.col("neighborhood"), F.col("type"),
                           F.col("window_start")).alias("event_id"),
         payload_body(row, city).alias("body"))
+
+
+def stream_setting_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late records, logged rows and stale decisions for windows of 5 and 10 and delays of 10 and 15 minutes."""
+    fields = ["report_kind", *ZONE_KEYS, "reported_at"]
+    return R.compare_settings(reports(spark, tables_dir, fields=fields, keep=()))

@@ -3,22 +3,23 @@
 from civicpulse.plans.reports_sql import PARSED_REPORTS_SQL
 
 TRIGGER_US = 30_000_000
-WINDOW_US = 600_000_000
 
-LOG_CTE = f"""reports AS ({PARSED_REPORTS_SQL}),
+
+def _log_cte(window_us: int = 600_000_000, delay_minutes: int = 15) -> str:
+    return f"""reports AS ({PARSED_REPORTS_SQL}),
 rec AS (SELECT *, epoch_us(kafka_ts) // {TRIGGER_US} AS iv FROM reports),
 ivs AS (SELECT iv, count(*) AS rows, max(event_ts) AS bmax FROM rec GROUP BY iv),
 st AS (SELECT iv, row_number() OVER (ORDER BY iv) - 1 AS batch_id, rows,
          max(bmax) OVER (ORDER BY iv ROWS UNBOUNDED PRECEDING) AS m FROM ivs),
-stats AS (SELECT *, lag(m, 1) OVER (ORDER BY iv) - INTERVAL 15 MINUTE AS watermark,
-                 lag(m, 2) OVER (ORDER BY iv) - INTERVAL 15 MINUTE AS thr FROM st),
+stats AS (SELECT *, lag(m, 1) OVER (ORDER BY iv) - INTERVAL {delay_minutes} MINUTE AS watermark,
+                 lag(m, 2) OVER (ORDER BY iv) - INTERVAL {delay_minutes} MINUTE AS thr FROM st),
 timed AS (
   SELECT rec.*, stats.batch_id, stats.thr,
-    epoch_us(event_ts) // {WINDOW_US} * {WINDOW_US} AS ws_us
+    epoch_us(event_ts) // {window_us} * {window_us} AS ws_us
   FROM rec JOIN stats USING (iv) WHERE event_ts IS NOT NULL),
 flagged AS (
-  SELECT *, make_timestamp(ws_us) AS window_start, make_timestamp(ws_us + {WINDOW_US}) AS window_end,
-    coalesce(make_timestamp(ws_us + {WINDOW_US}) <= thr, false) AS is_late FROM timed),
+  SELECT *, make_timestamp(ws_us) AS window_start, make_timestamp(ws_us + {window_us}) AS window_end,
+    coalesce(make_timestamp(ws_us + {window_us}) <= thr, false) AS is_late FROM timed),
 part AS (
   SELECT batch_id, window_start, any_value(window_end) AS window_end, district, neighborhood, "type",
     count(*) FILTER (WHERE report_kind = 'new') AS b_new,
@@ -44,6 +45,9 @@ log AS (
          WHEN end_count = 0 AND new_count = 1 THEN 'unattended' END AS decision_reason
   FROM cum)"""
 
+
+LOG_CTE = _log_cte()
+
 DECISION_UPDATE_LOG_SQL = f"WITH {LOG_CTE}\nSELECT * FROM log WHERE decision_reason IS NOT NULL"
 
 STREAM_WATERMARK_SQL = f"WITH {LOG_CTE}\nSELECT batch_id, rows, m AS max_event_ts, watermark FROM stats"
@@ -55,8 +59,7 @@ FROM flagged WHERE is_late"""
 AGG_BATCH_ROW_COUNT_SQL = f"""WITH {LOG_CTE}
 SELECT batch_id, count(*) AS rows FROM log WHERE decision_reason IS NOT NULL GROUP BY batch_id"""
 
-STALE_STREAM_DECISIONS_SQL = f"""WITH {LOG_CTE},
-last_logged AS (
+_CELL_CTE = """last_logged AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY window_start, district, neighborhood, "type"
                                               ORDER BY batch_id DESC) AS back
                  FROM log WHERE decision_reason IS NOT NULL) WHERE back = 1),
@@ -68,8 +71,9 @@ cells AS (
 batch AS (
   SELECT *, CASE WHEN end_count >= 1 AND new_count = 0 THEN 'resolved_only'
                  WHEN end_count = 0 AND new_count >= 2 THEN 'consensus_new'
-                 WHEN end_count = 0 AND new_count = 1 THEN 'unattended' END AS reason FROM cells)
-SELECT l.window_start, l.district, l.neighborhood, l."type",
+                 WHEN end_count = 0 AND new_count = 1 THEN 'unattended' END AS reason FROM cells)"""
+
+_STALE = """SELECT l.window_start, l.district, l.neighborhood, l."type",
   l.decision_reason AS logged_reason, l.new_count AS logged_new, l.end_count AS logged_end,
   b.reason AS batch_reason, b.new_count AS batch_new, b.end_count AS batch_end
 FROM last_logged l LEFT JOIN batch b
@@ -77,3 +81,17 @@ FROM last_logged l LEFT JOIN batch b
  AND l.neighborhood IS NOT DISTINCT FROM b.neighborhood AND l."type" IS NOT DISTINCT FROM b."type"
 WHERE l.decision_reason IS DISTINCT FROM b.reason OR l.new_count IS DISTINCT FROM b.new_count
    OR l.end_count IS DISTINCT FROM b.end_count"""
+
+STALE_STREAM_DECISIONS_SQL = f"WITH {LOG_CTE},\n{_CELL_CTE}\n{_STALE}"
+
+
+def _setting_sql(window_minutes: int, delay_minutes: int) -> str:
+    return f"""SELECT {window_minutes} AS window_minutes, {delay_minutes} AS watermark_minutes, * FROM (
+WITH {_log_cte(window_minutes * 60_000_000, delay_minutes)},
+{_CELL_CTE}
+SELECT (SELECT count(*) FROM flagged WHERE is_late) AS late_reports,
+  (SELECT count(*) FROM log WHERE decision_reason IS NOT NULL) AS decision_rows,
+  (SELECT count(*) FROM last_logged) AS decisions, (SELECT count(*) FROM ({_STALE})) AS stale_decisions)"""
+
+
+STREAM_SETTING_COMPARISON_SQL = "\nUNION ALL\n".join(_setting_sql(w, d) for w in (5, 10) for d in (10, 15))

@@ -20,6 +20,7 @@ from civicpulse.operators.names import normal_form
 from civicpulse.plans.scratch import checkpointed
 from civicpulse.schemas import MESSAGE_SCHEMA, REPORT_FIELD_NAMES, REPORT_SCHEMA, ZONE_KEYS
 from civicpulse.sources.reports import parse_messages
+from civicpulse.sources.tables import path_exists
 
 POSITION = ["topic", "partition", "offset"]
 TABLE_COLUMNS = [*POSITION, "event_ts", "day", *REPORT_FIELD_NAMES, "kafka_ts"]
@@ -36,9 +37,7 @@ BROADCAST_NAMES = 100_000
 
 def _read(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     """A stored table, without rows if nothing has been written to it yet."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-    exists = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
-    return spark.read.schema(schema).parquet(folder) if exists else spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(folder) if path_exists(spark, folder) else spark.createDataFrame([], schema)
 
 
 def read_reports(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -47,15 +47,3 @@ def write_replay_folder(spark: SparkSession, tables_dir: str, dest: str, files:
         fs.setTimes(dst, BASE_MTIME_MS + i * 1000, -1)
         ordered.append(f"{dest}/replay-{i:05d}.parquet")
     return ordered
-
-
-def move_files(spark: SparkSession, paths: list, dest: str) -> None:
-    """Moves already ordered replay files into ``dest``, keeping their times."""
-    fs, jvm = _fs(spark, dest)
-    fs.mkdirs(jvm.org.apache.hadoop.fs.Path(dest))
-    for path in paths:
-        src = jvm.org.apache.hadoop.fs.Path(path)
-        mtime = fs.getFileStatus(src).getModificationTime()
-        dst = jvm.org.apache.hadoop.fs.Path(f"{dest}/{path.rsplit('/', 1)[1]}")
-        fs.rename(src, dst)
-        fs.setTimes(dst, mtime, -1)

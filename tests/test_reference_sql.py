@@ -81,6 +81,7 @@ EXTRA_CASES = {
                                      decisions_sql.DUPLICATE_INFLATED_CONSENSUS_SQL),
     "replaced_incidents": (incidents.replaced_incidents, incidents_sql.REPLACED_INCIDENTS_SQL),
     "track_incidents_stream": (replays.track_incidents_stream, incidents_sql.TRACK_INCIDENTS_STREAM_SQL),
+    "stream_setting_comparison": (stream_log.stream_setting_comparison, stream_log_sql.STREAM_SETTING_COMPARISON_SQL),
     "replayed_batch_files": (decision_logs.replayed_batch_files, decision_logs_sql.REPLAYED_BATCH_FILES_SQL),
 }
 

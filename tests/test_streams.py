@@ -3,8 +3,11 @@
 import datetime as dt
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from civicpulse.plans.stream_log import decision_update_log, stream_late_data, stream_watermark
-from civicpulse.streaming.catchup import read_catchup_output, start_catchup_stream
+from civicpulse.streaming.catchup import read_catchup_output, read_progress, start_catchup_stream
 from civicpulse.streaming.decision_stream import (
     read_batch_rows, read_decision_output, start_decision_stream,
 )
@@ -116,6 +119,26 @@ def test_catchup_resumes_after_failure_before_commit(spark, workdir):
     assert out.count() == len(EXPECTED)
 
 
+def test_catchup_stops_after_any_batch_and_resumes(spark, workdir):
+    """Physical batches of three and four 30-second batches, stopped inside both, twice in the second."""
+    batches = _batches()
+    write_batches(f"{workdir}/in", [sum(batches[:3], []), sum(batches[3:], [])])
+    source = ReportSource(format="parquet", path=f"{workdir}/in", max_per_trigger=1)
+    args = (spark, source, f"{workdir}/out", f"{workdir}/ckpt", f"{workdir}/log")
+    for stop in (0, 2, 3, 5):
+        with pytest.raises(StreamingQueryException, match="StoppedAfterBatch"):
+            start_catchup_stream(*args, stop_after=stop).awaitTermination()
+        assert _summary(read_catchup_output(spark, f"{workdir}/out")) == {e for e in EXPECTED if e[0] <= stop}
+    start_catchup_stream(*args).awaitTermination()
+    out = read_catchup_output(spark, f"{workdir}/out")
+    assert _summary(out) == EXPECTED and out.count() == len(EXPECTED)
+    progress = [(r["batch_id"], r["input_rows"], r["decision_rows"], r["max_event_ts"], r["watermark"])
+                for r in read_progress(spark, f"{workdir}/log").orderBy("batch_id").collect()]
+    day = dt.datetime(2024, 1, 1)
+    assert progress == [(0, 6, 4, day + dt.timedelta(hours=10, minutes=24), None),
+                        (1, 5, 3, day + dt.timedelta(hours=10, minutes=26), day + dt.timedelta(hours=10, minutes=9))]
+
+
 def test_registry_stream_matches_batch_registry(spark, workdir):
     rows = [r for b in _batches() for r in b]
     write_batches(f"{workdir}/in", [rows[:3], rows[3:]])
