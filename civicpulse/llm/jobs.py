@@ -51,8 +51,7 @@ def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | N
 
 def document_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of words, symbols and repetitions of each document, and whether the quality rules keep it."""
-    docs = documents(spark, tables_dir)
-    return docs.select("doc_id", text_rules.rule_columns(docs).alias("found")).select("doc_id", "found.*")
+    return text_rules.apply_rules(documents(spark, tables_dir)).select("doc.doc_id", "found.*")
 
 
 def document_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,12 +13,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicpulse.llm import perplexity
 from civicpulse.llm.batches import bound_text_batches
 from civicpulse.llm.byte_text import WHITESPACE, TextBlock, classes, combined, mixed, sums_between, text_blocks
+from civicpulse.plans.scratch import checkpointed
 
 LEAST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
@@ -60,36 +61,48 @@ def text_counts(block: TextBlock) -> dict[str, np.ndarray]:
     }
 
 
-def rule_columns(docs: DataFrame, text: str | Column = "text", language: str = "lang",
-                 spread: float = BAND_SPREAD) -> Column:
-    """A struct with the counts, ``log_perplexity``, ``base_failed`` and ``kept`` of each document.
+def apply_rules(docs: DataFrame, text: str = "text", language: str = "lang", spread: float = BAND_SPREAD,
+                most_sent: int = perplexity.BROADCAST_SEQUENCES) -> DataFrame:
+    """``doc, found``: each row of ``docs`` as a struct, and its counts, ``log_perplexity``, ``base_failed`` and ``kept``.
 
-    The n-gram model and the bands come from all of ``docs``, in a few passes over its texts.
+    The n-gram model and the bands come from all of ``docs``, in a few passes over its texts. A
+    model of up to ``most_sent`` sequences is sent to all tasks; a larger one is joined.
     """
-    bound_text_batches(docs.sparkSession)
-    text = F.col(text) if isinstance(text, str) else text
-    source = docs.select(text.alias("text"), F.col(language).alias("language"))
-    model = docs.sparkSession.sparkContext.broadcast(perplexity.train_ngram_model(source))
-
-    @F.arrow_udf("double")
-    def log_perplexity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        logs = perplexity.all_logs(model.value)
-        for texts in batches:
-            yield pa.array(np.concatenate([np.empty(0), *(perplexity.log_perplexities(b, logs) for b in text_blocks(texts))]))
-
-    @F.arrow_udf(", ".join(f"{name} long" for name in COUNTS) + ", log_perplexity double")
+    spark = docs.sparkSession
+    bound_text_batches(spark)
+    rows = docs.select(F.struct("*").alias("doc"), F.col(text).alias("text"), F.col(language).alias("language"))
+    table = perplexity.train_model(rows)
+
+    def counted(block: TextBlock) -> list[pa.Array]:
+        counts = text_counts(block)
+        return [pa.array(counts[name]) for name in COUNTS]
+
+    if table.count() <= most_sent:
+        sorted_rows = table.toArrow().sort_by("key")
+        model = spark.sparkContext.broadcast(perplexity.SequenceLogs(sorted_rows["key"].to_numpy(), sorted_rows["log"].to_numpy()))
+
+        @F.arrow_udf("double")
+        def log_perplexity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            direct = model.value.direct()
+            for texts in batches:
+                yield pa.array(np.concatenate([np.empty(0), *(model.value.log_perplexities(b, direct) for b in text_blocks(texts))]))
+
+        rows = rows.withColumn("log_perplexity", log_perplexity("text"))
+    else:
+        numbered = checkpointed(rows.withColumn("row", F.monotonically_increasing_id()))
+        rows = numbered.join(perplexity.joined_perplexities(numbered, table), "row", "left")
+
+    @F.arrow_udf(", ".join(f"{name} long" for name in COUNTS))
     def measures(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        logs = perplexity.all_logs(model.value)
         for texts in batches:
-            parts = [text_counts(b) | {"log_perplexity": perplexity.log_perplexities(b, logs)} for b in text_blocks(texts)]
-            yield pa.StructArray.from_arrays(
-                [pa.array(np.concatenate([np.empty(0, np.int64 if name in COUNTS else float), *(p[name] for p in parts)]))
-                 for name in (*COUNTS, "log_perplexity")], [*COUNTS, "log_perplexity"])
+            parts = [pa.StructArray.from_arrays(counted(b), list(COUNTS)) for b in text_blocks(texts)]
+            if parts:
+                yield pa.concat_arrays(parts)
 
-    scored = source.select("language", F.xxhash64("text").alias("key"), log_perplexity("text").alias("value"))
+    scored = rows.select("language", F.xxhash64("text").alias("key"), F.col("log_perplexity").alias("value"))
     bands = perplexity.perplexity_bands(scored, "language", "key", "value", spread=spread)
-    found = measures(text)
-    failed = ((found["n_words"] < LEAST_WORDS)
-              | (100 * found["n_repeat_words"] > MOST_REPEATED_PERCENT * found["n_words"]))
-    return F.struct(*(found[name].alias(name) for name in (*COUNTS, "log_perplexity")), failed.alias("base_failed"),
-                    (~failed & perplexity.within_band(F.col(language), found["log_perplexity"], *bands)).alias("kept"))
+    found = rows.withColumn("counts", measures("text"))
+    failed = ((F.col("counts.n_words") < LEAST_WORDS)
+              | (100 * F.col("counts.n_repeat_words") > MOST_REPEATED_PERCENT * F.col("counts.n_words")))
+    usual = perplexity.within_band(F.col("language"), F.col("log_perplexity"), *bands)
+    return found.select("doc", F.struct("counts.*", "log_perplexity", failed.alias("base_failed"), (~failed & usual).alias("kept")).alias("found"))

@@ -36,12 +36,41 @@ def test_counts_equal_a_plain_count():
     assert found == [_counts(text) for text in ODD]
 
 
-def test_probabilities_after_any_context_sum_to_one():
-    keys, counts = np.unique(np.random.default_rng(1).integers(0, 1 << 12, 500) ** 2 % (1 << 20), return_counts=True)
-    model = perplexity.kneser_ney(keys, counts)
-    contexts = np.arange(0, 1 << 15, 97, dtype=np.uint32)
-    logs = model.logs((contexts[:, None] << np.uint32(5) | np.arange(32, dtype=np.uint32)).ravel())
-    assert np.allclose(np.exp(logs).reshape(-1, 32).sum(axis=1), 1)
+def test_probabilities_after_any_context_sum_to_one(spark):
+    texts = ["".join(np.random.default_rng(i).choice(list("abc d\u0436\u6f22"), 40)) for i in range(30)]
+    rows = perplexity.train_model(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    sums, seen = Counter(), Counter()
+    for key, log in rows:
+        sums[key >> 21] += np.exp(log)
+        seen[key >> 21] += 1
+    # Contexts that the texts continue in every way leave nothing over.
+    full = [c for c in sums if seen[c] == len({k & (1 << 21) - 1 for k, _ in rows})]
+    assert full and all(abs(sums[c] - 1) < 1e-5 for c in full) and max(sums.values()) < 1 + 1e-5
+
+
+def test_characters_are_folded_in_every_script():
+    block = next(byte_text.text_blocks(pa.array(["Aé1\n", None, "Ж漢😀z"])))
+    found, edges = perplexity.characters(block)
+    assert "".join(map(chr, found)) == "aé0 ж漢😀z" and edges.tolist() == [0, 4, 4, 8]
+
+
+def _words(random, letters, count, length):
+    return ["".join(random.choice(letters, random.integers(1, length))) for _ in range(count)]
+
+
+def test_random_letters_are_rejected_in_any_script_and_prose_is_kept(spark):
+    # Made-up prose: sentences of a small vocabulary; the noise draws the same letters at random.
+    random, rows = np.random.default_rng(7), []
+    for language, first, letters, length in (("ru", 0x430, 32, 9), ("zh", 0x4E00, 600, 4), ("en", 0x61, 26, 9)):
+        letters = [chr(first + i) for i in range(letters)]
+        vocabulary = _words(random, letters, 400, length)
+        rows += [(" ".join(random.choice(vocabulary, 150)), language, True) for _ in range(250)]
+        rows += [(" ".join(_words(random, letters, 150, length)), language, False) for _ in range(10)]
+    docs = spark.createDataFrame(rows, "text string, lang string, found boolean")
+    kept = [{tuple(r["doc"]) for r in text_rules.apply_rules(docs, most_sent=most).where("found.kept").select("doc").collect()}
+            for most in (10**9, 0)]
+    assert kept[0] == kept[1]
+    assert sum(r[2] for r in kept[0]) >= 740 and not any(not r[2] for r in kept[0])
 
 
 def test_rules_reject_noise_and_keep_plain_text(spark):
@@ -50,7 +79,7 @@ def test_rules_reject_noise_and_keep_plain_text(spark):
     plain = [" ".join("".join(random.choice(syllables, 3)) for _ in range(80)) for _ in range(300)]
     noise = [" ".join("".join(random.choice(list("qxzwj%#|"), 6)) for _ in range(80)) for _ in range(6)]
     docs = spark.createDataFrame([(i, t, "xx") for i, t in enumerate([*plain, *noise, *ODD])], "doc_id long, text string, lang string")
-    kept = {r[0] for r in docs.where(text_rules.rule_columns(docs)["kept"]).select("doc_id").collect()}
+    kept = {r[0] for r in text_rules.apply_rules(docs).where("found.kept").select("doc.doc_id").collect()}
     assert len(kept & set(range(300))) >= 297 and not kept & set(range(300, 306)) and 306 not in kept
 
 
@@ -60,7 +89,7 @@ def test_copies_and_small_languages_dont_narrow_the_band(spark):
     plain = [" ".join("".join(random.choice(syllables, 3)) for _ in range(80)) for _ in range(200)]
     rows = [(t, "xx") for t in [*plain, *plain[:1] * 300]] + [(t, f"x{n}") for n in (19, 20, 21, 99, 100) for t in plain[:n]]
     docs = spark.createDataFrame([*rows, (plain[0], None)], "text string, lang string")
-    assert docs.where(~text_rules.rule_columns(docs)["kept"]).isEmpty()
+    assert text_rules.apply_rules(docs).where("not found.kept").isEmpty()
 
 
 def test_token_ids_equal_those_of_merging(spark):
