@@ -32,7 +32,7 @@ def with_row_numbers(docs: DataFrame) -> DataFrame:
 
 def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that are too short, repeat themselves or have an unusual perplexity for their language."""
-    return numbered(docs.where(text_rules.rule_columns(docs)["kept"]))
+    return numbered(text_rules.apply_rules(docs).where("found.kept").select("doc.*"))
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
