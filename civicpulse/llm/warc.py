@@ -4,7 +4,8 @@ Each record is a gzip member of its own, so an archive can be read from any memb
 reader cuts archives into byte ranges. A task looks for the gzip magic in its range, checks
 that a record really begins there by decoding the start of the member (the three bytes also
 occur inside compressed data), and reads every record that starts in its range to its end,
-beyond the range if need be; so each record is read once, wherever the cuts fall.
+beyond the range if need be; so each record is read once, wherever the cuts fall. The writer
+never leaves the magic of an archive within a payload as it is, so no record is found there.
 
 Pages with equal payloads are stored once: the one with the largest key is a response, the
 others are revisit records that refer to it and carry no payload.
@@ -32,6 +33,10 @@ from pyspark.sql import functions as F
 MAGIC = b"\x1f\x8b\x08"
 SPLIT_BYTES = 64 << 20
 READ_BYTES = 1 << 20
+# Reading tasks; with more ranges than that, a task reads several.
+MOST_TASKS = 20_000
+# Parts into which the pages with one payload are dealt to find the page they refer to.
+PAYLOAD_PARTS = 64
 _DATE = "1970-01-01T00:00:00Z"
 
 ARCHIVES = "path string, bytes long"
@@ -60,19 +65,32 @@ def warc_record(page: int, url: str | None, payload: bytes, refers_to: int | Non
         head += ["WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
                  f"WARC-Refers-To: <urn:page:{refers_to}>"]
     head += ["Content-Type: application/http; msgtype=response", f"Content-Length: {len(block)}"]
+    return packed("\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n")
+
+
+def packed(content: bytes) -> bytes:
+    """``content`` as a gzip member; blocks end within each magic in it, as one may store its bytes unchanged."""
     packer = zlib.compressobj(6, zlib.DEFLATED, 31)
-    return packer.compress("\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n") + packer.flush()
+    first, *others = content.split(MAGIC)
+    pieces = [packer.compress(first)]
+    for part in others:
+        pieces += [packer.compress(MAGIC[:1]), packer.flush(zlib.Z_FULL_FLUSH), packer.compress(MAGIC[1:] + part)]
+    return b"".join([*pieces, packer.flush()])
 
 
 def with_originals(pages: DataFrame, key: str, payload: Column, least_bytes: int = 0) -> DataFrame:
     """``pages`` with ``refers_to``: the largest key among those with the same payload, null for that one itself.
 
-    Payloads under ``least_bytes`` refer to nothing.
+    Payloads under ``least_bytes`` refer to nothing. The pages of a common payload are spread
+    over PAYLOAD_PARTS parts, each of which learns the original, so they never meet in one task.
     """
-    pages = pages.withColumn("sha", F.sha1(payload))
-    originals = pages.where(F.octet_length(payload) >= least_bytes).groupBy("sha").agg(F.max(key).alias("original"))
-    return (pages.join(originals, "sha", "left")
-            .withColumn("refers_to", F.when(F.col("original") != F.col(key), F.col("original"))).drop("sha", "original"))
+    pages = pages.withColumns({"sha": F.sha1(payload), "spread": F.pmod(F.xxhash64(key), F.lit(PAYLOAD_PARTS))})
+    parts = (pages.where(F.octet_length(payload) >= least_bytes).groupBy("sha", "spread")
+             .agg(F.max(key).alias("largest"), F.count("*").alias("pages")))
+    originals = parts.groupBy("sha").agg(F.max("largest").alias("original"), F.sum("pages").alias("pages")).where("pages > 1")
+    known = parts.select("sha", "spread").join(originals.select("sha", "original"), "sha")
+    return (pages.join(known, ["sha", "spread"], "left")
+            .withColumn("refers_to", F.when(F.col("original") != F.col(key), F.col("original"))).drop("sha", "spread", "original"))
 
 
 def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str = "url", payload: str = "html",
@@ -170,10 +188,11 @@ def parsed_record(record: bytes) -> dict:
 
 
 def read_archives(archives: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
-    """The records (RECORDS) of all archives given as ``path, bytes``."""
+    """The records (RECORDS) of all archives given as ``path, bytes``; write these down first, as they are read twice."""
     splits = (archives.where("bytes > 0")
-              .select("path", "bytes", F.explode(F.sequence(F.lit(0), F.col("bytes") - 1, F.lit(split_bytes))).alias("start"))
-              .repartition("path", "start"))
+              .select("path", "bytes", F.explode(F.sequence(F.lit(0), F.col("bytes") - 1, F.lit(split_bytes))).alias("start")))
+    # Spark would merge so few and small rows into one task if the number were left to it.
+    splits = splits.repartition(min(max(splits.count(), 1), MOST_TASKS))
     schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()),
                         ("payload_digest", pa.string()), ("payload_bytes", pa.int64()), ("payload", pa.binary())])
 

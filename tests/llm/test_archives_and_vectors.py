@@ -15,7 +15,8 @@ from civicpulse.operators.components import components
 def test_every_record_is_read_once_wherever_the_cuts_fall(split):
     # Stored blocks keep the magic inside the payload as it is, like a record within a record.
     inner = warc.warc_record(99, None, b"inner")
-    bodies = [b"", inner * 3, b"\x1f\x8b\x08" * 50, np.random.default_rng(1).bytes(3_000), b"x" * 40_000]
+    noise = np.random.default_rng(1).bytes(3_000)
+    bodies = [b"", inner * 3, b"\x1f\x8b\x08" * 50, noise, noise + inner + noise[::-1], b"x" * 40_000]
     data = b"".join(warc.warc_record(i, f"http://a/\r\nX: {i}", body) for i, body in enumerate(bodies))
     found = [warc.parsed_record(r) for at in range(0, len(data), split)
              for r in warc.records_between(pa.BufferReader(data), at, min(at + split, len(data)), len(data))]
@@ -36,6 +37,14 @@ def test_equal_payloads_are_stored_once(spark, workdir):
     assert warc.read_archives(warc.write_archives(pages.limit(0), f"{workdir}/none")).count() == 0
 
 
+def test_ranges_are_read_by_many_tasks_and_a_common_page_is_spread(spark, workdir):
+    pages = spark.range(400).selectExpr("id AS page_id", "'u' AS url", "CASE WHEN id % 2 = 0 THEN 'common' ELSE sha2(string(id), 512) END AS html")
+    archives = warc.write_archives(pages, f"{workdir}/warc").checkpoint()
+    found = warc.read_archives(archives, 4_000)
+    assert found.rdd.getNumPartitions() > 10
+    assert {r[0]: r[1] for r in found.select("page_id", "refers_to").collect()} == {i: None if i % 2 or i == 398 else 398 for i in range(400)}
+
+
 def test_vector_groups_equal_a_full_comparison(spark, monkeypatch):
     monkeypatch.setattr(cover_tree, "PART_ROWS", 40)
     random = np.random.default_rng(8)
