@@ -4,10 +4,17 @@ A text is described by the square roots of its letter-trigram shares, hashed int
 number of slots. A first group of linear support vector machines, one for each pair of
 language families, votes for the family; within it, machines for each pair of its languages
 vote for the language, so each of them only has to tell close relatives apart.
+
+Every language of the labelled texts is learned, however rare. Spark fits the machines of each
+family, and those between families, in tasks of their own; only the weights reach the driver.
+
+Null and empty texts, and those without a letter, are unknown. Repeated rows teach as often as
+they occur, and long texts are read whole.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
@@ -19,14 +26,18 @@ from pyspark.sql import functions as F
 
 from civicpulse.llm.batches import bound_text_batches
 from civicpulse.llm.byte_text import TextBlock, mixed, text_blocks
+from civicpulse.plans.scratch import checkpointed
 
 SLOT_BITS = 12
 SLOTS = 1 << SLOT_BITS
 ROWS_PER_LANGUAGE = 1_500
-MOST_LANGUAGES = 200
+# Texts from which the families are told apart, over all of them.
+FAMILY_ROWS = 20_000
+# Families that languages without a listed one form among themselves.
+OTHER_FAMILIES = 24
 UNKNOWN = "und"
 
-# ISO 639-1 codes by family; a code that is not listed forms a family of its own.
+# ISO 639-1 codes by family; other codes join those with similar texts.
 FAMILIES = {
     "germanic": "af da de en fo fy is lb nb nl nn no sv yi",
     "romance": "ca es fr gl it la oc pt rm ro",
@@ -105,40 +116,102 @@ def fit_pairwise(x: np.ndarray, labels: np.ndarray) -> PairwiseMachines:
     columns = []
     for a, b in pairs:
         rows = (labels == names[a]) | (labels == names[b])
-        columns.append(fit_machine(x[rows], np.where(labels[rows] == names[a], 1.0, -1.0)))
+        columns.append(fit_machine(x[rows].astype(np.float32), np.where(labels[rows] == names[a], 1.0, -1.0)))
     return PairwiseMachines(names, pairs, np.array(columns, np.float32).T)
 
 
-def fit_language_model(x: np.ndarray, languages: np.ndarray) -> LanguageModel:
-    family = np.array([_FAMILY.get(code.lower()[:2], code) if len(code) in (2, 5) else code for code in languages], object)
-    top = fit_pairwise(x, family)
-    return LanguageModel(top, [fit_pairwise(x[family == name], languages[family == name]) for name in top.classes])
+def listed_family(code: str) -> str | None:
+    return _FAMILY.get(code.lower()[:2]) if len(code) in (2, 5) else None
+
+
+def families_by_likeness(centres: dict[str, np.ndarray], most: int = OTHER_FAMILIES) -> dict[str, str]:
+    """At most ``most`` families of similar languages, each named after its first one.
+
+    ``centres`` has the mean trigram shares of each language. A chain leads from each language to
+    the most similar one left, and is cut into equal parts.
+    """
+    names = sorted(centres)
+    x = np.array([centres[name] for name in names])
+    chain, left = [0] if names else [], np.arange(1, len(names))
+    while len(left):
+        at = int((x[left] @ x[chain[-1]]).argmax())
+        chain.append(int(left[at]))
+        left = np.delete(left, at)
+    size = -(-len(names) // most)
+    return {names[k]: names[chain[at - at % size]] for at, k in enumerate(chain)}
+
+
+def by_name(values: dict, name: str) -> Column:
+    """The value for the name in a column."""
+    return F.element_at(F.create_map(*(F.lit(v) for pair in values.items() for v in pair)), F.col(name))
 
 
 def train_language_model(labelled: DataFrame, text: str = "text", language: str = "lang", key: str = "doc_id",
                          rows_per_language: int = ROWS_PER_LANGUAGE) -> LanguageModel | None:
-    """Fit on about ``rows_per_language`` texts of each of the MOST_LANGUAGES most frequent languages.
+    """Fit on about ``rows_per_language`` texts of each language; of rarer ones, on all.
 
     Rows without a language, or without text, teach nothing. None if no row is left.
     """
     bound_text_batches(labelled.sparkSession)
     labelled = labelled.where(F.col(language).isNotNull() & (F.length(text) > 0)).select(key, text, language)
-    counts = labelled.groupBy(language).count().orderBy(F.desc("count"), language).limit(MOST_LANGUAGES).collect()
+    counts = {r[0]: r["count"] for r in labelled.groupBy(language).count().collect()}
     if not counts:
         return None
-    shares = F.create_map(*(F.lit(v) for r in counts for v in (r[0], min(1.0, rows_per_language / r["count"]))))
+
     chance = F.pmod(F.xxhash64(F.lit("language"), key), F.lit(1 << 30)) / (1 << 30)
+    taken = by_name({name: min(1.0, rows_per_language / count) for name, count in counts.items()}, language)
 
-    def featurise(batches):
+    def featurise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [row.astype(np.float16).tobytes() for b in text_blocks(batch.column(1)) for part in trigram_shares(b) for row in part]
-            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), batch.column(2).cast(pa.string()), batch.column(0).cast(pa.string())],
-                                             ["shares", "language", "key"])
+            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), batch.column(2).cast(pa.string()), batch.column(0).cast(pa.string()),
+                                              batch.column(3)], ["shares", "language", "key", "place"])
 
-    rows = (labelled.where(chance < F.element_at(shares, F.col(language)))
-            .mapInArrow(featurise, "shares binary, language string, key string").toArrow().sort_by("key"))
-    x = np.frombuffer(b"".join(rows["shares"].to_pylist()), np.float16).reshape(-1, SLOTS).astype(np.float32)
-    return fit_language_model(x, np.array(rows["language"].to_pylist(), object))
+    sample = checkpointed(labelled.where(chance < taken).withColumn("place", chance / taken)
+                          .mapInArrow(featurise, "shares binary, language string, key string, place double"))
+    families = {name: listed_family(name) for name in counts}
+    others = [name for name, family in families.items() if family is None]
+    families |= families_by_likeness(_centres(sample.where(F.col("language").isin(others))) if others else {})
+    return _fit_in_tasks(sample, families, {name: min(count, rows_per_language) for name, count in counts.items()})
+
+
+def _matrix(rows: pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(rows.to_pylist()), np.float16).reshape(-1, SLOTS)
+
+
+def _centres(sample: DataFrame) -> dict[str, np.ndarray]:
+    def mean(table: pa.Table) -> pa.Table:
+        centre = _matrix(table["shares"]).mean(axis=0, dtype=np.float32)
+        return pa.table({"language": table["language"][:1], "centre": pa.array([centre.tobytes()], pa.binary())})
+
+    found = sample.groupBy("language").applyInArrow(mean, "language string, centre binary").collect()
+    return {r["language"]: np.frombuffer(r["centre"], np.float32) for r in found}
+
+
+def _fit_in_tasks(sample: DataFrame, families: dict[str, str], texts: dict[str, int]) -> LanguageModel:
+    """A task for each family, and one for the machines between families, which sees about FAMILY_ROWS texts.
+
+    ``texts`` has the number of each language's texts in ``sample``.
+    """
+    sizes = Counter(families.values())
+    shares = {name: min(1.0, FAMILY_ROWS / len(sizes) / sizes[family] / texts[name]) for name, family in families.items()}
+    rows = sample.withColumn("family", by_name(families, "language"))
+    rows = (rows.where(F.col("place") < by_name(shares, "language"))
+            .select("key", "shares", F.lit(None).cast("string").alias("within"), F.col("family").alias("label"))
+            .union(rows.select("key", "shares", "family", "language")))
+
+    def fit(table: pa.Table) -> pa.Table:
+        table = table.sort_by("key")
+        found = fit_pairwise(_matrix(table["shares"]), np.array(table["label"].to_pylist(), object))
+        return pa.table({"within": table["within"][:1], "classes": pa.array([found.classes], pa.list_(pa.string())),
+                         "weights": pa.array([found.weights.tobytes()], pa.binary())})
+
+    fitted = {}
+    for r in rows.groupBy("within").applyInArrow(fit, "within string, classes array<string>, weights binary").collect():
+        pairs = list(combinations(range(len(r["classes"])), 2))
+        weights = np.frombuffer(r["weights"], np.float32).reshape(-1, len(pairs)) if pairs else np.empty(0, np.float32)
+        fitted[r["within"]] = PairwiseMachines(r["classes"], pairs, weights)
+    return LanguageModel(fitted[None], [fitted[name] for name in fitted[None].classes])
 
 
 def has_letter(text: str | None) -> bool:

@@ -173,3 +173,18 @@ def test_languages_of_held_out_texts(spark):
     assert all(r["p"]["language"] == r["lang"] for r in found if r["doc_id"] >= 0)
     assert {r["p"]["language"] for r in found if r["doc_id"] in (-1, -2)} == {"und"}
     assert language.train_language_model(docs.limit(0)) is None
+
+
+def test_the_rarest_of_many_languages_is_learned(spark):
+    # Made-up languages, each with a few syllables of its own.
+    random = np.random.default_rng(4)
+    letters, rows = list("abcdefghijklmnopqrstuvwxyz"), []
+    for number in range(250):
+        syllables = ["".join(random.choice(letters, 3)) for _ in range(12)]
+        for copy in range(4 if number == 249 else 6):
+            rows.append((len(rows), " ".join("".join(random.choice(syllables, 2)) for _ in range(60)), f"made-up {number}", copy == 0))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, held_out boolean")
+    model = language.train_language_model(docs.where("not held_out"))
+    found = docs.where("held_out").select("lang", language.predicted_language(docs, model)["language"].alias("p")).collect()
+    wrong = [r["lang"] for r in found if r["lang"] != r["p"]]
+    assert len(wrong) <= 5 and "made-up 249" not in wrong
