@@ -5,7 +5,8 @@ it kept. ``run`` applies them to the stored documents, writing every result as P
 the checkpoint folder, so that a lost executor never costs more than the stage at work.
 
 Documents may share an id or have none, so the first stage numbers the rows it keeps, and
-later ones tell them apart by that number.
+later ones tell them apart by that number. Its column is marked in the table's schema and takes
+a name that the documents don't use, whatever columns they have.
 """
 
 import os
@@ -17,17 +18,32 @@ from civicpulse.llm import bpe, jobs, mixing, simhash, text_rules, toxicity
 from civicpulse.plans.scratch import checkpointed, scratch_dir
 from civicpulse.sources.tables import read_table
 
-ROW = "row_number"
+_MARK = "numbers the rows of the pipeline"
+
+
+def unused(docs: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``docs`` has it in any spelling."""
+    taken = {column.lower() for column in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def row_column(docs: DataFrame) -> str | None:
+    """The column in which an earlier stage has numbered the rows."""
+    return next((field.name for field in docs.schema if field.metadata.get(_MARK)), None)
 
 
 def numbered(docs: DataFrame) -> DataFrame:
     """``docs`` with a distinct number in each row; it only stays the same once the rows are written."""
-    return docs.withColumn(ROW, F.monotonically_increasing_id())
+    docs = docs.drop(*filter(None, [row_column(docs)]))
+    return docs.select("*", F.monotonically_increasing_id().alias(unused(docs, "row_number"), metadata={_MARK: True}))
 
 
-def with_row_numbers(docs: DataFrame) -> DataFrame:
-    """``docs`` as they are if an earlier stage has numbered them, else numbered and written."""
-    return docs if ROW in docs.columns else checkpointed(numbered(docs))
+def with_row_numbers(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` as they are if an earlier stage has numbered them, else numbered and written; and the numbers' column."""
+    docs = docs if row_column(docs) else checkpointed(numbered(docs))
+    return docs, row_column(docs)
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -43,20 +59,21 @@ def without_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one row of each group of near copies: that with the smallest id, rows without an id last."""
-    docs = with_row_numbers(docs)
-    groups = simhash.near_duplicate_groups(docs, key=ROW).select(ROW, "component")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)
-    kept = docs.select("doc_id", ROW).join(groups, ROW).groupBy("component").agg(F.min_by(ROW, order).alias(ROW))
-    return docs.join(kept.select(ROW), ROW, "left_semi").select(*docs.columns)
+    docs, row = with_row_numbers(docs)
+    groups = simhash.near_duplicate_groups(docs, key=row).select(F.col(row).alias("row"), F.col("component").alias("group"))
+    ids = docs.select(F.col(row).alias("row"), "doc_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    kept = ids.join(groups, "row").groupBy("group").agg(F.min_by("row", order).alias(row))
+    return docs.join(kept.select(row), row, "left_semi").select(*docs.columns)
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources reach their target weights."""
-    docs = with_row_numbers(docs)
-    mix = mixing.mix_sources(docs, jobs.SOURCE_WEIGHTS, jobs.MIX_SHARE, key=ROW)
-    copies = mix.where("copies > 0").select(ROW, F.sequence(F.lit(1), "copies").alias("mix_copies"))
-    mixed = docs.join(copies, ROW).withColumn("mix_copies", F.explode("mix_copies"))
-    return mixed.select(*docs.columns)
+    docs, row = with_row_numbers(docs)
+    mix = mixing.mix_sources(docs, jobs.SOURCE_WEIGHTS, jobs.MIX_SHARE, key=row)
+    times = unused(docs, "times")
+    copies = mix.where("copies > 0").select(row, F.sequence(F.lit(1), "copies").alias(times))
+    return docs.join(copies, row).withColumn(times, F.explode(times)).select(*docs.columns)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
