@@ -36,3 +36,14 @@ def test_the_mix_takes_every_row_by_its_own_number(spark, workdir):
     docs = spark.createDataFrame([(None if i % 2 else 5, f"{i} " + "w " * 20, "en", "a") for i in range(60)], DOCS)
     times = corpus_pipeline.source_mix(spark, docs, workdir).groupBy("text").count().collect()
     assert len(times) == 60 and {r["count"] for r in times} == {1, 2} and sum(r["count"] for r in times) == 90
+
+
+def test_columns_named_like_the_stages_own_are_kept(spark, workdir):
+    docs = spark.createDataFrame([(i, _text(i % 4), "en", "a") for i in range(8)], DOCS).selectExpr(
+        "*", "1 AS row_number", "'x' AS Times", "7 AS component", "8 AS copies", "0 AS mix_copies")
+    kept = corpus_pipeline.without_near_copies(spark, docs, workdir)
+    assert sorted(r["doc_id"] for r in kept.collect()) == [0, 1, 2, 3]
+    kept.write.parquet(f"{workdir}/kept")
+    mixed = corpus_pipeline.source_mix(spark, spark.read.parquet(f"{workdir}/kept"), workdir)
+    assert {(r["row_number"], r["Times"], r["component"], r["copies"]) for r in mixed.collect()} == {(1, "x", 7, 8)}
+    assert mixed.columns == kept.columns and set(docs.columns) < set(mixed.columns)
