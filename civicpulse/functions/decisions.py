@@ -63,9 +63,14 @@ def decision_description(status: Column, reason: Column, new_count: Column, end_
     )
 
 
-def payload_struct(row: dict, city: str) -> Column:
-    """The 12-key API body, in its fixed key order, from decision columns."""
+def payload_struct(row: dict, city: str, closed_at: Column = None) -> Column:
+    """The 12-key API body, in its fixed key order, from decision columns.
+
+    ``closed_at`` closes the decision, whatever its rule says, and ends it at that time.
+    """
     status = business_status(row["decision_reason"], row["new_count"], row["end_count"])
+    if closed_at is not None:
+        status = F.lit("closed")
     return F.struct(
         F.lit(PAYLOAD_SOURCE).alias("source"),
         text_or_empty(row["type"]).alias("category"),
@@ -76,7 +81,7 @@ def payload_struct(row: dict, city: str) -> Column:
         coordinate_or_zero(row["lat_avg"]).alias("lat"),
         coordinate_or_zero(row["lon_avg"]).alias("lon"),
         iso_utc_seconds(row["window_start"]).alias("start_ts_utc"),
-        iso_utc_seconds(row["window_end"]).alias("end_ts_utc"),
+        iso_utc_seconds(row["window_end"] if closed_at is None else closed_at).alias("end_ts_utc"),
         decision_description(status, row["decision_reason"], row["new_count"], row["end_count"],
                              row["district"], row["neighborhood"]).alias("description"),
         decision_event_id(row["district"], row["neighborhood"], row["type"],
@@ -84,6 +89,6 @@ def payload_struct(row: dict, city: str) -> Column:
     )
 
 
-def payload_body(row: dict, city: str) -> Column:
+def payload_body(row: dict, city: str, closed_at: Column = None) -> Column:
     """JSON text of the API body; strings are escaped by ``to_json``."""
-    return F.to_json(payload_struct(row, city))
+    return F.to_json(payload_struct(row, city, closed_at))

@@ -141,21 +141,20 @@ def cell_partials(assigned: DataFrame) -> DataFrame:
     )
 
 
-def update_log(assigned: DataFrame, carried_cells: DataFrame = None) -> DataFrame:
-    """Cumulative decision rows per (micro-batch, touched cell).
+def cell_changes(assigned: DataFrame, carried_cells: DataFrame = None) -> DataFrame:
+    """Cumulative values of every (micro-batch, touched cell), and what became of the cell's decision.
 
-    A cell touched by an accepted record in batch ``b`` emits its cumulative
-    values after ``b`` when they match a rule; rows are never retracted.
-    ``carried_cells`` holds cumulative partials of cells from earlier batches
-    (as ``cell_state`` returns them); they seed the running sums.
+    ``op`` is ``insert`` where the cell has its first decision, ``update`` where it had one before,
+    ``delete`` where it lost it, and null where it has none. ``carried_cells`` holds cumulative
+    partials of cells from earlier batches (as ``cell_state`` returns them); they seed the running sums.
     """
     partial = cell_partials(assigned).withColumn("carried", F.lit(False))
     if carried_cells is not None:
         partial = partial.unionByName(
             carried_cells.select("batch_id", *CELL_KEYS, "window_end", *CELL_PARTIALS)
                          .withColumn("carried", F.lit(True)))
-    upto = Window.partitionBy(*CELL_KEYS).orderBy("batch_id") \
-                 .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    order = Window.partitionBy(*CELL_KEYS).orderBy("batch_id")
+    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cum = partial.select(
         "batch_id", "carried", *CELL_KEYS, "window_end",
         F.sum("b_new").over(upto).alias("new_count"),
@@ -164,10 +163,21 @@ def update_log(assigned: DataFrame, carried_cells: DataFrame = None) -> DataFram
         F.max("b_last").over(upto).alias("last_event_ts"),
         (F.sum("b_lat_sum").over(upto) / F.sum("b_lat_n").over(upto)).alias("lat_avg"),
         (F.sum("b_lon_sum").over(upto) / F.sum("b_lon_n").over(upto)).alias("lon_avg"),
-    ).where(~F.col("carried"))
+    )
     labelled = cum.withColumn("decision_reason", decision_reason(F.col("new_count"), F.col("end_count")))
-    return labelled.where(F.col("decision_reason").isNotNull()) \
-                   .select("batch_id", *DECISION_COLUMNS)
+    now, before = F.col("decision_reason").isNotNull(), F.lag("decision_reason").over(order).isNotNull()
+    op = F.when(now & before, "update").when(now, "insert").when(before, "delete")
+    return labelled.withColumn("op", op).where(~F.col("carried")).select("batch_id", "op", *DECISION_COLUMNS)
+
+
+def update_log(assigned: DataFrame, carried_cells: DataFrame = None) -> DataFrame:
+    """Cumulative decision rows per (micro-batch, touched cell).
+
+    A cell touched by an accepted record in batch ``b`` emits its cumulative
+    values after ``b`` when they match a rule; rows are never retracted.
+    """
+    changes = cell_changes(assigned, carried_cells)
+    return changes.where(F.col("decision_reason").isNotNull()).select("batch_id", *DECISION_COLUMNS)
 
 
 def cell_state(assigned: DataFrame, carried_cells: DataFrame = None, evict_before=None) -> DataFrame:

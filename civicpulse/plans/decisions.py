@@ -9,7 +9,7 @@ what the rules keep and drop.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from civicpulse.functions.decisions import decision_event_id
+from civicpulse.functions.decisions import business_status, decision_event_id
 from civicpulse.functions.time import seconds_between, utc_day
 from civicpulse.operators import cells as C
 from civicpulse.plans.inputs import reports
@@ -166,3 +166,26 @@ def event_id_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.array_join(F.array_sort(F.collect_set("decision_reason")), ",").alias("reasons"))
     return grouped.where(F.col("cells") >= 2)
 
+
+DEEPEST_ZOOM = 18
+# Latitude at which the square world map ends.
+MAP_EDGE = 85.0511
+
+
+def incident_map_tiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decisions per web map tile and type at every zoom level, so that a map need not load each one.
+
+    Decisions are counted once, in the tiles of the deepest level; all others add up these counts.
+    """
+    d = incident_decisions(spark, tables_dir)
+    d = d.where(F.col("lat_avg").between(-MAP_EDGE, MAP_EDGE) & (F.col("lon_avg") >= -180) & (F.col("lon_avg") < 180))
+    tiles, lat = 1 << DEEPEST_ZOOM, F.radians("lat_avg")
+    x = F.floor(tiles * (F.col("lon_avg") + 180) / 360)
+    y = F.floor(tiles * (1 - F.ln(F.tan(lat) + 1 / F.cos(lat)) / F.pi()) / 2)
+    closed = business_status(F.col("decision_reason"), F.col("new_count"), F.col("end_count")) == "closed"
+    deepest = d.groupBy(x.cast("int").alias("x"), y.cast("int").alias("y"), "type").agg(
+        F.count_if(~closed).alias("active"), F.count_if(closed).alias("closed"),
+        F.sum(F.col("new_count") + F.col("end_count")).alias("reports"))
+    every = deepest.withColumn("zoom", F.explode(F.sequence(F.lit(0), F.lit(DEEPEST_ZOOM))))
+    above = [F.expr(f"shiftright({c}, {DEEPEST_ZOOM} - zoom)").alias(c) for c in ("x", "y")]
+    return every.groupBy("zoom", *above, "type").agg(*[F.sum(c).alias(c) for c in ("active", "closed", "reports")])

@@ -118,3 +118,21 @@ SELECT w AS window_start, district, neighborhood, "type", max(d_new) AS new_coun
   count(DISTINCT report_id) AS distinct_reports
 FROM consensus_rows GROUP BY w, district, neighborhood, "type"
 HAVING count(DISTINCT report_id) = 1 AND count(report_id) >= 2 AND count(report_id) = count(*)""")
+
+# Without the bodies, which a test derives from those of the decisions.
+DECISION_CLOSURES_SQL = _q(f"""SELECT d.window_start, d.district, d.neighborhood, d."type",
+  coalesce(d.district, '') || '_' || coalesce(d.neighborhood, '') || '_' || coalesce(d."type", '')
+    || '_' || CAST(epoch_ms(d.window_start) AS VARCHAR) AS event_id, min(e.event_ts) AS resolved_at
+FROM decisions d JOIN timed e
+  ON e.district IS NOT DISTINCT FROM d.district AND e.neighborhood IS NOT DISTINCT FROM d.neighborhood
+ AND e."type" IS NOT DISTINCT FROM d."type" AND e.report_kind = 'end' AND e.event_ts >= d.window_end
+WHERE d.decision_reason <> 'resolved_only' GROUP BY ALL""")
+
+INCIDENT_MAP_TILES_SQL = _q("""SELECT CAST(zoom AS INTEGER) AS zoom,
+  CAST(floor(pow(2, zoom) * (lon_avg + 180) / 360) AS INTEGER) AS x,
+  CAST(floor(pow(2, zoom) * (1 - ln(tan(radians(lat_avg)) + 1 / cos(radians(lat_avg))) / pi()) / 2) AS INTEGER) AS y,
+  "type", count(*) FILTER (WHERE decision_reason <> 'resolved_only') AS active,
+  count(*) FILTER (WHERE decision_reason = 'resolved_only') AS closed, CAST(sum(new_count + end_count) AS BIGINT) AS reports
+FROM decisions, range(19) AS levels(zoom)
+WHERE lat_avg BETWEEN -85.0511 AND 85.0511 AND lon_avg >= -180 AND lon_avg < 180
+GROUP BY ALL""")

@@ -1,12 +1,15 @@
 """Payload jobs: the API view of each decision, and its CSV and HTTP delivery."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civicpulse.functions import decisions as D
 from civicpulse.functions.time import iso_utc_seconds, utc_day
+from civicpulse.operators import cells as C
 from civicpulse.plans.decisions import incident_decisions
-from civicpulse.schemas import CELL_KEYS, DECISION_COLUMNS
+from civicpulse.plans.inputs import reports
+from civicpulse.plans.scratch import checkpointed
+from civicpulse.schemas import CELL_KEYS, DECISION_COLUMNS, ZONE_KEYS
 from civicpulse.settings import DEFAULT_CITY
 from civicpulse.sinks import csv as csv_sink
 from civicpulse.sinks import http as http_sink
@@ -71,9 +74,28 @@ def incident_payloads(spark: SparkSession, tables_dir: str, city: str = DEFAULT_
     return payloads_of(incident_decisions(spark, tables_dir), city)
 
 
+def decision_closures(spark: SparkSession, tables_dir: str, city: str = DEFAULT_CITY) -> DataFrame:
+    """Active decisions that a later end report resolves, with the body that closes them in the API.
+
+    Cells are independent, so the API would show such an incident as active for good. The first
+    end report of every cell is found while the cells are counted; the search for the next one
+    then runs over the cells of a zone and type, never over its reports.
+    """
+    first_end = F.min(F.when(F.col("is_end") == 1, F.col("event_ts"))).alias("first_end_ts")
+    cells = C.classify_cells(C.aggregate_cells(reports(spark, tables_dir), [first_end]))
+    # Latest cells first: a running minimum takes one pass, a look ahead one for each row.
+    later = Window.partitionBy(*ZONE_KEYS).orderBy(F.desc("window_start")).rowsBetween(Window.unboundedPreceding, -1)
+    status = D.business_status(F.col("decision_reason"), F.col("new_count"), F.col("end_count"))
+    closed = (cells.withColumn("resolved_at", F.min("first_end_ts").over(later))
+              .where(F.col("decision_reason").isNotNull() & (status == "active") & F.col("resolved_at").isNotNull()))
+    event_id = D.decision_event_id(F.col("district"), F.col("neighborhood"), F.col("type"), F.col("window_start"))
+    return closed.select(*CELL_KEYS, event_id.alias("event_id"), "resolved_at",
+                         D.payload_body(_row(closed), city, closed_at=F.col("resolved_at")).alias("body"))
+
+
 def decision_csv_export(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """Appends the decisions to ``out_dir`` as CSV and returns each row's line."""
-    d = incident_decisions(spark, tables_dir)
+    d = checkpointed(incident_decisions(spark, tables_dir))
     csv_sink.append_decisions(d, out_dir)
     return d.select(csv_sink.decision_line(d).alias("line"))
 
@@ -93,7 +115,7 @@ def decision_history_backfill(spark: SparkSession, tables_dir: str, out_dir: str
     Days absent from the input keep their earlier contents. Returns the rows
     read back from the folder for the days just written.
     """
-    d = incident_decisions(spark, tables_dir).withColumn("day", utc_day(F.col("window_start")))
+    d = checkpointed(incident_decisions(spark, tables_dir).withColumn("day", utc_day(F.col("window_start"))))
     partitioned.replace_days(d, out_dir)
     back = partitioned.read_days(spark, out_dir)
     written_days = d.select("day").distinct()

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from civicpulse.plans.scratch import scratch_dir
 from civicpulse.plans.sinks import DEFAULT_API_URL
+from civicpulse.sinks.change_feed import ChangeFeed
 from civicpulse.sinks.outbox import ATTEMPT_HEADER, Outbox
 from civicpulse.streaming.catchup import StoppedAfterBatch, read_catchup_output, read_progress, start_catchup_stream
 from civicpulse.sources.replay_folder import write_replay_folder
@@ -93,6 +94,14 @@ def stream_live_progress(spark, tables_dir):
     return read_progress(spark, f"{base}/log")
 
 
+def decision_change_feed(spark, tables_dir):
+    """Every insert, update and delete of a decision as the stream takes in the whole topic."""
+    base = _replay(spark, tables_dir, "change-feed")
+    feed = ChangeFeed(spark, f"{base}/feed")
+    _run_catchup(spark, base, feed=feed)
+    return feed.changes()
+
+
 def busy_receiver(url: str, body: str, headers: dict, timeout: float) -> int:
     """Stands in for an API that is too busy for the first two posts of every payload."""
     return 201 if int(headers[ATTEMPT_HEADER]) > 2 else 503

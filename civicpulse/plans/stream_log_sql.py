@@ -50,6 +50,14 @@ LOG_CTE = _log_cte()
 
 DECISION_UPDATE_LOG_SQL = f"WITH {LOG_CTE}\nSELECT * FROM log WHERE decision_reason IS NOT NULL"
 
+DECISION_CHANGE_FEED_SQL = f"""WITH {LOG_CTE},
+changes AS (
+  SELECT *, lag(decision_reason) OVER (PARTITION BY window_start, district, neighborhood, "type" ORDER BY batch_id) AS before
+  FROM log)
+SELECT batch_id, CASE WHEN decision_reason IS NULL THEN 'delete' WHEN before IS NULL THEN 'insert' ELSE 'update' END AS op,
+  * EXCLUDE (batch_id, before)
+FROM changes WHERE decision_reason IS NOT NULL OR before IS NOT NULL"""
+
 STREAM_WATERMARK_SQL = f"WITH {LOG_CTE}\nSELECT batch_id, rows, m AS max_event_ts, watermark FROM stats"
 
 STREAM_LATE_DATA_SQL = f"""WITH {LOG_CTE}

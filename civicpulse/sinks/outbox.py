@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicpulse.sinks.http import JSON_HEADERS, urllib_transport
+from civicpulse.sinks.http import JSON_HEADERS, ApiClient
 from civicpulse.sources.tables import path_exists
 
 # Tells the receiver how often a payload has been posted, this time included.
@@ -32,7 +32,7 @@ class Outbox:
     spark: SparkSession
     folder: str
     url: str
-    transport: Callable[[str, str, dict, float], int] = urllib_transport
+    transport: Callable[[str, str, dict, float], int] = None
     posts: int = 3
     timeout: float = 10.0
 
@@ -67,6 +67,7 @@ class Outbox:
         url, transport, posts, timeout = self.url, self.transport, self.posts, self.timeout
 
         def post(batches):
+            send = transport or ApiClient()
             blocked = None  # the event id whose last payload was refused
             for rows in batches:
                 found = []
@@ -75,7 +76,7 @@ class Outbox:
                     while tries and not accepted:
                         attempts, tries = attempts + 1, tries - 1
                         try:
-                            status = int(transport(url, body, JSON_HEADERS | {ATTEMPT_HEADER: str(attempts)}, timeout))
+                            status = int(send(url, body, JSON_HEADERS | {ATTEMPT_HEADER: str(attempts)}, timeout))
                         except Exception:
                             status = None
                         accepted = status is not None and 200 <= status < 300

@@ -63,6 +63,7 @@ class CatchUpDecisionSink:
     after_output: object = None
     stop_after: int = None
     outbox: object = None
+    feed: object = None
 
     def _load(self, spark, version):
         base = f"{self.state_dir}/v={version}"
@@ -113,7 +114,8 @@ class CatchUpDecisionSink:
             self._save_state(spark, version, carried, cells)
             return
         assigned = R.assign_batches(parsed, stats, carried)
-        log = R.update_log(assigned, cells).persist()
+        changes = R.cell_changes(assigned, cells).where(F.col("op").isNotNull()).persist()
+        log = changes.where(F.col("decision_reason").isNotNull()).drop("op")
         (log.select("batch_id", *DECISION_COLUMNS).write.mode("overwrite").option("header", True)
             .options(**csv_sink.LOG_CSV_OPTIONS).csv(f"{self.output_dir}/v={version}"))
         log.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows")) \
@@ -130,6 +132,8 @@ class CatchUpDecisionSink:
         if self.outbox is not None:
             self.outbox.add(payloads_of(log, self.city, keep=["batch_id"]), version)
             self.outbox.deliver()
+        if self.feed is not None:
+            self.feed.add(changes, version, last["batch_id"])
         if self.after_output is not None:
             self.after_output(version)
         threshold = None
@@ -139,7 +143,7 @@ class CatchUpDecisionSink:
         new_carried = R.Carried(last["batch_id"] + 1, last["interval"], _instant(last["max_event_ts"]),
                                 _instant(last["prev_max_event_ts"]))
         self._save_state(spark, version, new_carried, new_cells)
-        log.unpersist()
+        changes.unpersist()
         stats.unpersist()
 
     def _save_progress(self, spark, batch_id: int, started: datetime.datetime, records: DataFrame, before) -> None:
@@ -201,18 +205,20 @@ def read_progress(spark, log_dir: str) -> DataFrame:
 
 def start_catchup_stream(spark, source: ReportSource, output_dir: str, checkpoint_dir: str,
                          log_dir: str, api_url: str = None, city: str = DEFAULT_CITY,
-                         trigger: dict = None, transport=None, after_output=None, stop_after: int = None, outbox=None):
+                         trigger: dict = None, transport=None, after_output=None, stop_after: int = None, outbox=None, feed=None):
     """Starts the catch-up decision stream; returns its ``StreamingQuery``.
 
     With ``stop_after`` the query fails with ``StoppedAfterBatch`` once that 30-second batch is
     written; started again from the same folders, it goes on with the next. An ``outbox`` gets
-    every payload and keeps those that the receiver refuses.
+    every payload and keeps those that the receiver refuses. A ``feed`` gets every change of a
+    decision, withdrawals included.
 
     Offsets live in ``checkpoint_dir``; cell and watermark state in its
     ``state`` subfolder. ``trigger`` defaults to draining what is available.
     """
     sink = CatchUpDecisionSink(output_dir, f"{checkpoint_dir}/state", log_dir, api_url, city,
-                               transport=transport, after_output=after_output, stop_after=stop_after, outbox=outbox)
+                               transport=transport, after_output=after_output, stop_after=stop_after, outbox=outbox,
+                               feed=feed)
     writer = (report_stream(spark, source).writeStream
               .option("checkpointLocation", f"{checkpoint_dir}/offsets")
               .foreachBatch(sink)

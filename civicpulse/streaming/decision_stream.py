@@ -49,7 +49,7 @@ class DecisionBatchSink:
     city: str = DEFAULT_CITY
     timeout: float = 10.0
     transport: object = None
-    single_file: bool = True
+    single_file: bool = False
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()

@@ -9,9 +9,11 @@ from civicpulse.plans.incidents import trackable_reports
 from civicpulse.plans.scratch import scratch_dir
 from civicpulse.plans.stream_log import decision_update_log
 from civicpulse.plans.stream_log import stream_late_data
+from civicpulse.plans.stream_log_sql import DECISION_CHANGE_FEED_SQL
 from civicpulse.sources.replay_folder import write_replay_folder
 from civicpulse.streaming.catchup import start_catchup_stream
 from civicpulse.streaming.sources import ReportSource
+from tests.compare import assert_same
 from tests.conftest import tables
 
 
@@ -45,3 +47,8 @@ def test_catchup_late_side_table_equals_batch_late_records(spark):
     batch = stream_late_data(spark, folder).select(*cols)
     assert side.count() > 0
     assert side.exceptAll(batch).count() == 0 and batch.exceptAll(side).count() == 0
+
+
+def test_change_feed_matches_reference_sql(spark):
+    folder = tables("sf0.001")
+    assert_same(replays.decision_change_feed(spark, folder), DECISION_CHANGE_FEED_SQL, folder)

@@ -115,3 +115,33 @@ def test_decision_line_parser_edge_cases(spark):
     assert r4["window_end"] is None and r4["new_count"] is None and r4["end_count"] == 2
     assert r4["neighborhood"] == "a\\b" and r4["lat_avg"] is None and r4["decision_reason"] == "consensus_new"
     assert rows[5]["run"] == "" and rows[5]["lat_avg"] is None and rows[5]["end_count"] == 3
+
+
+def test_client_keeps_its_connection_and_replaces_a_closed_one(monkeypatch):
+    class Connection:
+        """Stands in for a connection that the server closes after two requests; made up for the test."""
+        opened = []
+
+        def __init__(self, server, timeout):
+            self.requests, self.status = [], 201
+            self.opened.append(self)
+
+        def request(self, method, target, body, headers):
+            if len(self.requests) == 2:
+                raise ConnectionResetError("closed")
+            self.requests.append((method, target, body))
+
+        def getresponse(self):
+            return self
+
+        def read(self):
+            return b""
+
+        def close(self):
+            pass
+
+    monkeypatch.setattr(http_sink.http.client, "HTTPConnection", Connection)
+    client = http_sink.ApiClient()
+    assert [client("http://receiver.test/incidents/?a=1", "ñ", {}, 1.0) for _ in range(3)] == [201] * 3
+    assert [len(c.requests) for c in Connection.opened] == [2, 1]
+    assert Connection.opened[1].requests == [("POST", "/incidents/?a=1", "ñ".encode())]

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from civicpulse.plans.stream_log import decision_update_log, stream_late_data, stream_watermark
+from civicpulse.sinks.change_feed import ChangeFeed
 from civicpulse.streaming.catchup import read_catchup_output, read_progress, start_catchup_stream
 from civicpulse.streaming.decision_stream import (
     read_batch_rows, read_decision_output, start_decision_stream,
@@ -176,3 +177,20 @@ def test_catchup_keeps_records_of_intervals_already_covered(spark, workdir):
     assert {g for g in got if g[1] != "H"} == {e for e in EXPECTED if e[0] <= 2}
     late = spark.read.parquet(f"{workdir}/log/late")
     assert late.count() == 0
+
+
+def test_change_feed_withdraws_mixed_decisions(spark, workdir):
+    """A's decision goes when its end report arrives, B's when a new report follows; stopped and resumed on the way."""
+    batches = _batches()
+    write_batches(f"{workdir}/in", [sum(batches[:3], []), sum(batches[3:], [])])
+    source = ReportSource(format="parquet", path=f"{workdir}/in", max_per_trigger=1)
+    args = (spark, source, f"{workdir}/out", f"{workdir}/ckpt", f"{workdir}/log")
+    feed = ChangeFeed(spark, f"{workdir}/feed")
+    with pytest.raises(StreamingQueryException, match="StoppedAfterBatch"):
+        start_catchup_stream(*args, feed=feed, stop_after=1).awaitTermination()
+    assert {r["district"] for r in feed.standing().collect()} == {"A"}
+    start_catchup_stream(*args, feed=feed).awaitTermination()
+    changes = {(r["batch_id"], r["district"], r["op"]) for r in feed.changes().collect()}
+    assert changes == {(0, "A", "insert"), (0, "B", "insert"), (1, "A", "update"), (1, "B", "delete"), (2, "A", "delete"),
+                       (2, "C", "insert"), (3, "D", "insert"), (4, "C", "update"), (5, "E", "insert")}
+    assert {(r["district"], r["new_count"]) for r in feed.standing().collect()} == {("C", 2), ("D", 1), ("E", 1)}
