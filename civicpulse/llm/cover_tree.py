@@ -29,12 +29,16 @@ from civicpulse.llm.sampling import about
 from civicpulse.llm.simhash import spanning_links
 from civicpulse.plans.scratch import checkpointed
 
-PART_ROWS = 2_048
-MOST_PIVOTS = 64
-PIVOT_SAMPLE = 2_000
+# A part has at most so many vectors, and so many numbers in them (16 MB).
+PART_ROWS = 8_192
+PART_NUMBERS = 1 << 21
+MOST_PIVOTS = 256
+PIVOT_SAMPLE = 4_000
 RADII = (1.0, 0.5, 0.25)
 # Pairs of vectors whose distance is calculated at once.
 PAIRS_AT_ONCE = 1 << 16
+# Vectors of one side that are measured against all centres of the other at once.
+_BLOCK = 512
 _ROUNDING = 1e-6
 
 
@@ -50,31 +54,47 @@ def distances(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(0, 2 - 2 * (x @ y.T)))
 
 
+def spread_centres(x: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
+    """Centres further than ``radius`` from each other that reach every vector within it, the first one among
+    them; and for each vector the position of its nearest centre. Vectors are measured against centres only."""
+    chosen = np.empty(0, np.int64)
+    for at in range(0, len(x), _BLOCK):
+        block = np.arange(at, min(at + _BLOCK, len(x)))
+        if len(chosen):
+            block = block[(distances(x[block], x[chosen]) > radius).all(axis=1)]
+        apart, uncovered, new = distances(x[block], x[block]), np.ones(len(block), bool), []
+        for i in range(len(block)):
+            if uncovered[i]:
+                new.append(i)
+                uncovered &= apart[i] > radius
+        chosen = np.append(chosen, block[new])
+    nearest = [distances(x[at : at + _BLOCK], x[chosen]).argmin(axis=1) for at in range(0, len(x), _BLOCK)]
+    found = chosen[np.concatenate(nearest)]
+    found[chosen] = chosen
+    return chosen, found
+
+
 def build_tree(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each vector and level: the number of its centre, and the radius it covers as a centre itself.
 
     A centre stays one at all finer levels, and a vector's centre is one of those below the
     centre it had before.
     """
-    apart = distances(x, x)
     centres = np.zeros((len(x), len(RADII)), np.int32)
     above = np.zeros(len(x), np.int32)
     for level, radius in enumerate(RADII):
-        for node in np.unique(above):
-            members = np.flatnonzero(above == node)
-            near = apart[np.ix_(members, members)]
-            chosen, open_ = [], np.ones(len(members), bool)
-            at = int(np.searchsorted(members, node))
-            while open_[at]:
-                chosen.append(at)
-                open_ &= near[at] > radius
-                open_[at] = False
-                at = int(np.argmax(open_))
-            centres[members, level] = members[np.array(chosen)[near[:, chosen].argmin(axis=1)]]
+        order = np.argsort(above, kind="stable")
+        nodes, starts = np.unique(above[order], return_index=True)
+        centres[:, level] = np.arange(len(x))
+        for node, members in zip(nodes.tolist(), np.split(order, starts[1:])):
+            if len(members) > 1:
+                members = np.append(node, members[members != node])
+                centres[members, level] = members[spread_centres(x[members], radius)[1]]
         above = centres[:, level]
     covers = np.zeros((len(x), len(RADII)))
     for level in range(len(RADII)):
-        np.maximum.at(covers[:, level], centres[:, level], apart[np.arange(len(x)), centres[:, level]])
+        similar = np.einsum("ij,ij->i", x, x[centres[:, level]])
+        np.maximum.at(covers[:, level], centres[:, level], np.sqrt(np.maximum(0, 2 - 2 * similar)))
     return centres, covers
 
 
@@ -86,8 +106,11 @@ def tree_pairs(x: np.ndarray, left: tuple, y: np.ndarray, right: tuple, cosine:
     reach = sqrt(max(0.0, 2 - 2 * cosine)) + _ROUNDING
     (cx, rx), (cy, ry) = left, right
     a, b = np.unique(cx[:, 0]), np.unique(cy[:, 0])
-    i, j = np.nonzero(distances(x[a], y[b]) <= reach + rx[a, 0][:, None] + ry[b, 0])
-    pending = [(1, a[i], b[j])]
+    pending = []
+    for at in range(0, len(a), _BLOCK):
+        some = a[at : at + _BLOCK]
+        i, j = np.nonzero(distances(x[some], y[b]) <= reach + rx[some, 0][:, None] + ry[b, 0])
+        pending.append((1, some[i], b[j]))
     while pending:
         level, a, b = pending.pop()
         if len(a) > PAIRS_AT_ONCE:
@@ -206,21 +229,23 @@ def _tree(table: pa.Table) -> tuple:
 
 
 def deal_out(equal: DataFrame, cosine: float) -> tuple[list[tuple[int, int, int]], DataFrame]:
-    """Split the vectors of each length into parts of about PART_ROWS around at most MOST_PIVOTS pivots.
+    """Split the vectors of each length into parts of bounded size around at most MOST_PIVOTS pivots.
 
     Returns the pairs of pivots whose vectors may be similar, with the number of parts of the
     second, and ``equal`` with its pivot ``part`` and the part ``sub`` there.
     """
     spark, length = equal.sparkSession, F.size("vector")
     counts = {r["length"]: r["count"] for r in equal.groupBy(length.alias("length")).count().collect()}
-    pivots, firsts, parts = {}, {}, 0  # a length without pivots is one part
+    pivots, firsts, parts, most = {}, {}, 0, {}  # a length without pivots is one part
     for size, count in sorted(counts.items()):
-        if count > 2 * PART_ROWS:
+        rows = min(PART_ROWS, max(1, PART_NUMBERS // size))
+        if count > 2 * rows:
             sample = about(equal.where(length == size).select("id", "vector"), "id", PIVOT_SAMPLE).toArrow().sort_by("id")["vector"]
             if len(sample):
-                pivots[size] = choose_pivots(unit_rows(sample), min(MOST_PIVOTS, ceil(count / (2 * PART_ROWS))))
+                pivots[size] = choose_pivots(unit_rows(sample), min(MOST_PIVOTS, ceil(count / (2 * rows))))
         firsts[size] = parts
         parts += len(pivots.get(size, "1"))
+        most |= dict.fromkeys(range(firsts[size], parts), rows)
 
     @F.arrow_udf("part int, distance double")
     def nearest(vectors: pa.Array) -> pa.Array:
@@ -236,7 +261,7 @@ def deal_out(equal: DataFrame, cosine: float) -> tuple[list[tuple[int, int, int]
         return pa.StructArray.from_arrays([pa.array(part), pa.array(distance)], ["part", "distance"])
 
     placed = checkpointed(equal.withColumn("nearest", nearest("vector")).select("id", "copies", "vector", "nearest.*"))
-    spread = {r["part"]: (r["radius"], ceil(r["count"] / PART_ROWS)) for r in
+    spread = {r["part"]: (r["radius"], ceil(r["count"] / most[r["part"]])) for r in
               placed.groupBy("part").agg(F.max("distance").alias("radius"), F.count("*").alias("count")).collect()}
     reach, near = sqrt(max(0.0, 2 - 2 * cosine)) + _ROUNDING, []
     for size, first in firsts.items():

@@ -64,6 +64,16 @@ def test_vector_groups_equal_a_full_comparison(spark, monkeypatch):
                      **{1_000 + i: (0, 1_000 + i) for i in range(len(odd))}}
 
 
+def test_trees_lose_no_pair(monkeypatch):
+    monkeypatch.setattr(cover_tree, "_BLOCK", 16)
+    random = np.random.default_rng(3)
+    centres = random.normal(size=(12, 6))
+    x, y = (centres[random.integers(12, size=n)] + random.normal(size=(n, 6)) * random.choice([0.02, 0.3], size=(n, 1)) for n in (150, 90))
+    x, y = (v / np.linalg.norm(v, axis=1, keepdims=True) for v in (x, y))
+    pairs = [p for a, b in cover_tree.tree_pairs(x, cover_tree.build_tree(x), y, cover_tree.build_tree(y), 0.95) for p in zip(a.tolist(), b.tolist())]
+    assert sorted(pairs) == list(zip(*(i.tolist() for i in np.nonzero(x @ y.T >= 0.95))))
+
+
 def test_vectors_of_every_length_are_compared(spark, monkeypatch):
     monkeypatch.setattr(cover_tree, "PART_ROWS", 20)
     random, rows, expected = np.random.default_rng(6), [], {}
