@@ -74,6 +74,15 @@ def test_trees_lose_no_pair(monkeypatch):
     assert sorted(pairs) == list(zip(*(i.tolist() for i in np.nonzero(x @ y.T >= 0.95))))
 
 
+def test_parts_grow_with_the_vectors(spark, monkeypatch):
+    monkeypatch.setattr(cover_tree, "PART_ROWS", 8)
+    vectors = np.random.default_rng(4).normal(size=(1_600, 16)).tolist()
+    equal = spark.createDataFrame([(i, 1, v) for i, v in enumerate(vectors)], "id long, copies long, vector array<double>")
+    _, parts = cover_tree.deal_out(equal, 0.95)
+    sizes = [r["count"] for r in parts.groupBy("part", "sub").count().collect()]
+    assert sum(sizes) == 1_600 and len(sizes) <= 64  # each vector may be sent to all parts
+
+
 def test_vectors_of_every_length_are_compared(spark, monkeypatch):
     monkeypatch.setattr(cover_tree, "PART_ROWS", 20)
     random, rows, expected = np.random.default_rng(6), [], {}
