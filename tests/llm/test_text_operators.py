@@ -188,3 +188,9 @@ def test_the_rarest_of_many_languages_is_learned(spark):
     found = docs.where("held_out").select("lang", language.predicted_language(docs, model)["language"].alias("p")).collect()
     wrong = [r["lang"] for r in found if r["lang"] != r["p"]]
     assert len(wrong) <= 5 and "made-up 249" not in wrong
+
+
+def test_quality_rules_take_one_python_worker_a_task(spark):
+    docs = spark.createDataFrame([(1, "en", "one two three " * 9)], "doc_id long, lang string, text string")
+    plan = text_rules.apply_rules(docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
