@@ -12,9 +12,9 @@ from civicpulse.streaming.catchup import read_catchup_output, read_progress, sta
 from civicpulse.streaming.decision_stream import (
     read_batch_rows, read_decision_output, start_decision_stream,
 )
-from civicpulse.streaming.registry_stream import current_registry, start_registry_stream
+from civicpulse.streaming.registry_stream import IncidentRegistry, current_registry, start_registry_stream
 from civicpulse.streaming.sources import ReportSource
-from tests.records import UTC, record, report, write_batches, write_tables_dir
+from tests.records import UTC, frame, record, report, write_batches, write_tables_dir
 
 DAY = dt.datetime(2024, 1, 1, tzinfo=UTC)
 BASE = dt.datetime(2024, 1, 1, 12, 0, tzinfo=UTC)
@@ -153,6 +153,24 @@ def test_registry_stream_matches_batch_registry(spark, workdir):
     assert ("C", "C5") in got
 
 
+def test_registry_goes_on_from_stored_incidents_and_replaces_a_rerun(spark, workdir):
+    registry = IncidentRegistry(f"{workdir}/out", f"{workdir}/state")
+
+    def apply(batch_id, *reports):
+        registry(frame(spark, [record(report(kind=kind, district=d, at=at(10, minute), report_id=f"{d}{minute}"), BASE)
+                               for d, kind, minute in reports]), batch_id)
+        rows = spark.read.parquet(f"{workdir}/out/v={batch_id}").collect()
+        return {r["district"]: (r["is_open"], r["tracked_id"], r["last_event_ts"].minute) for r in rows}
+
+    assert apply(0, ("A", "new", 5), ("B", "new", 6), ("C", "end", 7)) == {
+        "A": (True, "A5", 5), "B": (True, "B6", 6), "C": (False, None, 7)}
+    for _ in range(2):  # A's earlier report arrives late, so it joins; B gets a new incident
+        assert apply(1, ("A", "new", 1), ("B", "end", 8), ("B", "new", 9)) == {"A": (True, "A5", 1), "B": (True, "B9", 9)}
+    assert apply(2, ("A", "end", 3)) == {"A": (False, None, 3)}
+    found = current_registry(spark.read.parquet(f"{workdir}/out"))
+    assert [(r["district"], r["tracked_id"]) for r in found.collect()] == [("B", "B9")]
+
+
 def test_kafka_source_options():
     from civicpulse.streaming.sources import reader_options
     opts = reader_options(ReportSource(format="kafka", topic="city.reports", bootstrap_servers="b:9092",
