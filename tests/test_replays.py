@@ -1,5 +1,7 @@
 """The streaming jobs over the stored topic against their batch counterparts."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from civicpulse.operators import incidents as I
@@ -15,6 +17,7 @@ from civicpulse.streaming.catchup import start_catchup_stream
 from civicpulse.streaming.sources import ReportSource
 from tests.compare import assert_same
 from tests.conftest import tables
+from tests.records import UTC, record, report, write_tables_dir
 
 
 def test_streamed_registry_equals_arrival_ordered_registry(spark):
@@ -52,3 +55,12 @@ def test_catchup_late_side_table_equals_batch_late_records(spark):
 def test_change_feed_matches_reference_sql(spark):
     folder = tables("sf0.001")
     assert_same(replays.decision_change_feed(spark, folder), DECISION_CHANGE_FEED_SQL, folder)
+
+
+def test_many_replay_files_run_in_few_batches(spark, workdir, monkeypatch):
+    monkeypatch.setattr(replays, "replay_files", lambda *_: 40)
+    start = dt.datetime(2024, 1, 1, tzinfo=UTC)
+    rows = [record(report(at="2024-01-01T00:00:00Z", report_id=str(i)), start + dt.timedelta(minutes=i), i) for i in range(80)]
+    _, source = replays._replay(spark, write_tables_dir(f"{workdir}/tables", rows), "few-batches")
+    assert spark.read.parquet(source.path).count() == 80
+    assert 10 <= source.max_per_trigger < 40
